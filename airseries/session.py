@@ -61,3 +61,41 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_on_executors(spark: SparkSession) -> None:
+    """Make the package importable by Python workers of a local session.
+
+    Operators that run Python on executors (``applyInPandas``) pickle functions of this package by
+    reference.  Installed copies (site-packages) need nothing; when the package is imported from a
+    source tree in a local session, it is zipped into the session's work folder once and added with
+    ``addPyFile``.  Clusters are expected to have the package installed on every executor.
+    """
+    import os
+    import zipfile
+
+    import airseries
+
+    pkg_dir = os.path.dirname(os.path.abspath(airseries.__file__))
+    if "site-packages" in pkg_dir or not _is_local(spark):
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    if root.startswith("file:"):
+        root = root[len("file:") :]
+    os.makedirs(root, exist_ok=True)
+    target = os.path.join(root, f"airseries-{uuid.uuid4().hex[:8]}.zip")
+    base = os.path.dirname(pkg_dir)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
