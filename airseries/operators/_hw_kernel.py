@@ -55,24 +55,41 @@ def run(Y: np.ndarray, m: int, params: np.ndarray):
     Y = np.asarray(Y, dtype=np.float64)
     T, F = Y.shape
     P = params if params.ndim == 3 else np.broadcast_to(params, (F,) + params.shape)
-    A, B, G = P[..., 0], P[..., 1], P[..., 2]
+    A, B, G = (np.ascontiguousarray(P[..., i]) for i in range(3))
+    A1, B1, G1 = 1.0 - A, 1.0 - B, 1.0 - G
     C = A.shape[1]
     l0, b0, s0 = start_values(Y, m)
     level = np.repeat(l0[:, None], C, axis=1)
     trend = np.repeat(b0[:, None], C, axis=1)
     season = np.repeat(s0[:, :, None], C, axis=2)  # (m, F, C), season[j] holds the latest s at phase j
     sse = np.zeros((F, C))
+    # Preallocated buffers; every step evaluates the recursion above in the same order of operations.
+    lb = np.empty((F, C))
+    e = np.empty((F, C))
+    u = np.empty((F, C))
+    new_level = np.empty((F, C))
     with np.errstate(over="ignore", invalid="ignore"):
         for t in range(m, T):
             yt = Y[t][:, None]
-            j = t % m
-            s_old = season[j]
-            e = yt - (level + trend + s_old)
-            sse += e * e
-            new_level = A * (yt - s_old) + (1.0 - A) * (level + trend)
-            trend = B * (new_level - level) + (1.0 - B) * trend
-            season[j] = G * (yt - new_level) + (1.0 - G) * s_old
-            level = new_level
+            s_old = season[t % m]
+            np.add(level, trend, out=lb)
+            np.add(lb, s_old, out=e)
+            np.subtract(yt, e, out=e)
+            np.multiply(e, e, out=e)
+            sse += e
+            np.subtract(yt, s_old, out=e)
+            np.multiply(A, e, out=e)
+            np.multiply(A1, lb, out=u)
+            np.add(e, u, out=new_level)
+            np.subtract(new_level, level, out=e)
+            np.multiply(B, e, out=e)
+            np.multiply(B1, trend, out=u)
+            np.add(e, u, out=trend)
+            np.subtract(yt, new_level, out=e)
+            np.multiply(G, e, out=e)
+            np.multiply(G1, s_old, out=u)
+            np.add(e, u, out=s_old)
+            level, new_level = new_level, level
     order = [(T - m + k) % m for k in range(m)]
     last_season = np.moveaxis(season[order], 0, -1)  # (F, C, m)
     return sse, level, trend, last_season
@@ -91,37 +108,38 @@ def screen(Y: np.ndarray, m: int, params: np.ndarray) -> np.ndarray:
     Z = ((Y - mu) / sd).astype(np.float32)
     l0, b0, s0 = start_values(Z.astype(np.float64), m)
     C = params.shape[0]
-    A = params[:, 0].astype(np.float32)[None, :]
-    B = params[:, 1].astype(np.float32)[None, :]
-    G = params[:, 2].astype(np.float32)[None, :]
+    # Error-correction form of the same recursion (fewer array operations per step):
+    # l' = l + b + A e,  b' = b + A B e,  s' = s + G (1 - A) e.
+    a = params[:, 0]
+    A = a.astype(np.float32)[None, :]
+    AB = (a * params[:, 1]).astype(np.float32)[None, :]
+    GA = (params[:, 2] * (1.0 - a)).astype(np.float32)[None, :]
     level = np.repeat(l0.astype(np.float32)[:, None], C, axis=1)
     trend = np.repeat(b0.astype(np.float32)[:, None], C, axis=1)
     season = np.repeat(s0.astype(np.float32)[:, :, None], C, axis=2)
     sse = np.zeros((F, C), dtype=np.float64)
-    lb = np.empty((F, C), dtype=np.float32)
+    acc = np.zeros((F, C), dtype=np.float32)
+    e = np.empty((F, C), dtype=np.float32)
     tmp = np.empty((F, C), dtype=np.float32)
-    new_level = np.empty((F, C), dtype=np.float32)
     with np.errstate(over="ignore", invalid="ignore"):
         for t in range(m, T):
-            yt = Z[t][:, None]
             s_old = season[t % m]
-            np.add(level, trend, out=lb)
-            np.add(lb, s_old, out=tmp)
-            np.subtract(yt, tmp, out=tmp)
-            np.multiply(tmp, tmp, out=tmp)
-            sse += tmp
-            np.subtract(yt, s_old, out=tmp)
-            np.subtract(tmp, lb, out=tmp)
-            np.multiply(tmp, A, out=tmp)
-            np.add(lb, tmp, out=new_level)
-            np.subtract(new_level, lb, out=tmp)
-            np.multiply(tmp, B, out=tmp)
-            np.add(trend, tmp, out=trend)
-            np.subtract(yt, new_level, out=tmp)
-            np.subtract(tmp, s_old, out=tmp)
-            np.multiply(tmp, G, out=tmp)
-            np.add(s_old, tmp, out=s_old)
-            level, new_level = new_level, level
+            np.add(level, trend, out=level)
+            np.add(level, s_old, out=e)
+            np.subtract(Z[t][:, None], e, out=e)
+            np.multiply(e, e, out=tmp)
+            acc += tmp
+            np.multiply(A, e, out=tmp)
+            level += tmp
+            np.multiply(AB, e, out=tmp)
+            trend += tmp
+            np.multiply(GA, e, out=tmp)
+            s_old += tmp
+            if (t - m) % 64 == 63:
+                # Flush the float32 partial sum into the float64 total to bound rounding growth.
+                sse += acc
+                acc.fill(0.0)
+    sse += acc
     return sse * (sd[:, None] ** 2)
 
 
@@ -129,6 +147,8 @@ def screen(Y: np.ndarray, m: int, params: np.ndarray) -> np.ndarray:
 # absolute allowance (per point, on the standardised scale) covering float32 rounding.
 SCREEN_BAND = 1e-2
 SCREEN_ABS = 1e-4
+# Bands wider than this are re-scored one column at a time.
+WIDE_BAND = 512
 
 
 def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool):
@@ -159,17 +179,23 @@ def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool):
         else:
             allowance = SCREEN_ABS * T * max(float(sd[f]) ** 2, 1e-300)
             bands.append(np.nonzero(a <= lo * (1.0 + SCREEN_BAND) + allowance)[0])
-    # Re-score every band exactly in one pass, padding shorter bands with their first candidate.
-    width = max(len(b) for b in bands)
-    padded = np.stack([np.concatenate([b, np.full(width - len(b), b[0])]) for b in bands])
-    sse, *_ = run(Y, m, params[padded])
-    sse = np.where(np.isfinite(sse), sse, np.inf)
-    for f in range(F):
-        s = sse[f, : len(bands[f])]
-        if np.min(s) < np.inf:
-            k = int(np.argmin(s))
-            idx[f] = int(bands[f][k])
-            best[f] = s[k]
+    # Re-score the bands exactly: ordinary (narrow) bands together in one pass, padded with their first
+    # candidate; a very wide band (a flat series ties everywhere) on its own, so it pads no other column.
+    wide = [f for f in range(F) if len(bands[f]) > WIDE_BAND]
+    narrow = [f for f in range(F) if len(bands[f]) <= WIDE_BAND]
+    groups = [narrow] if narrow else []
+    groups += [[f] for f in wide]
+    for cols in groups:
+        width = max(len(bands[f]) for f in cols)
+        padded = np.stack([np.concatenate([bands[f], np.full(width - len(bands[f]), bands[f][0])]) for f in cols])
+        sse, *_ = run(Y[:, cols], m, params[padded])
+        sse = np.where(np.isfinite(sse), sse, np.inf)
+        for i, f in enumerate(cols):
+            s = sse[i, : len(bands[f])]
+            if np.min(s) < np.inf:
+                k = int(np.argmin(s))
+                idx[f] = int(bands[f][k])
+                best[f] = s[k]
     return idx, best
 
 
