@@ -47,14 +47,17 @@ def main(argv: list[str] | None = None) -> None:
     from airseries.session import get_session, new_work_dir
     from airseries.streaming import delivery
     from airseries.streaming.running import RunningReportBatches
+    from airseries.streaming.sinks import skip_empty, start_micro_batches
     from airseries.streaming.sources import socket_lines
 
     spark = get_session("airseries-live")
     work = args["checkpoint"] or new_work_dir(spark, "live")
     lines = socket_lines(spark, args["source_host"], args["source_port"])
     if args["markers"]:
-        handler = LineMarkerBatches(f"{work}/pairs")
+        # Markers keep no state between batches, so empty batches can be skipped.
+        handler = skip_empty(LineMarkerBatches(f"{work}/pairs"))
     else:
+        # Running totals are carried through every epoch, empty ones included.
         handler = RunningReportBatches(
             f"{work}/state",
             f"{work}/reports",
@@ -62,12 +65,7 @@ def main(argv: list[str] | None = None) -> None:
             url=delivery.submit_url(args["dest_host"], args["dest_port"]),
             transport=delivery.HttpTransport(),
         )
-    query = (
-        lines.writeStream.foreachBatch(_numbered(handler))
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(processingTime="1 second")
-        .start()
-    )
+    query = start_micro_batches(lines, _numbered(handler), f"{work}/checkpoint")
     query.awaitTermination()
 
 

@@ -155,3 +155,28 @@ def test_reports_to_folder_and_markers_match_batch(spark, sf0001):
     pairs = live.shipped_line_marker_stream(spark, sf0001)
     total = spark.read.parquet(f"{sf0001}/reading_lines.parquet").count()
     assert pairs.count() == total and pairs.where("n != 1").count() == 0
+
+
+def test_foreach_sink_runs_once_per_row_and_skips_empty_batches(spark, sf0001, tmp_path):
+    from airseries.streaming.sinks import foreach_sink, skip_empty, trigger_options
+
+    out = tmp_path / "sink"
+    out.mkdir()
+    target = str(out)
+
+    def record(row):
+        with open(os.path.join(target, f"{os.getpid()}.txt"), "a", encoding="utf-8") as fh:
+            fh.write(f"{row.line_id}\n")
+
+    lines = spark.read.parquet(f"{sf0001}/reading_lines.parquet")
+    foreach_sink(record, ["line_id"])(lines, 0)
+    seen = [int(x) for f in out.iterdir() for x in f.read_text().split()]
+    assert sorted(seen) == sorted(r.line_id for r in lines.select("line_id").collect())
+
+    calls = []
+    guarded = skip_empty(lambda batch, epoch: calls.append(epoch))
+    guarded(lines.limit(0), 1)
+    guarded(lines.limit(1), 2)
+    assert calls == [2]
+    assert trigger_options() == {"processingTime": "1 second"}
+    assert trigger_options(backfill=True) == {"availableNow": True}
