@@ -37,9 +37,13 @@ MODEL_FIELDS = (
 
 
 def fit_partitions(spark) -> int:
-    """Partitions for CPU-heavy per-group fits: never fewer than the cores available."""
+    """Partitions for CPU-heavy per-group fits: at least four per core.
+
+    Groups (series or fold blocks) are few and heavy compared with rows; with several partitions per
+    core, unlucky hash placements of groups even out instead of leaving cores idle.
+    """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism * 2)
+    return max(shuffle, spark.sparkContext.defaultParallelism * 4)
 
 
 def _fit_one(y: np.ndarray, positions: np.ndarray, period: int, params: np.ndarray, refine: bool) -> dict:
