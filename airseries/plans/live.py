@@ -78,17 +78,40 @@ def stream_running_mean_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def reports_to_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Live reports written as JSON-lines text files, one folder per epoch, read back.
 
-    The text files hold only the reports.  Reading back pairs each line with the reading it reports
-    by matching equal report texts in order of occurrence; equal texts are interchangeable, so the
-    pairing is exact, and any line missing or repeated in the folder would show as an unmatched row.
+    The text files hold only the reports. Reading back pairs each line with the reading it reports
+    by matching equal report texts. Equal texts are interchangeable, so the pairing is exact. A line
+    repeated in the folder shows with a NULL ``line_id``; a missing line leaves its reading out.
+
+    Most texts occur as often in the folder as in the produced reports. Those rows are kept by a
+    join on per-text counts, which splits a very common text across tasks like any other skewed
+    join key. Only texts whose counts differ are paired row by row.
     """
     work = _reports_job(spark, folder, (), deliver_to_folder=False, text=True)
     lines = spark.read.option("lineSep", "\n").text(f"{work}/jsonl").select(F.col("value").alias("report"))
     produced = read_epochs(spark, f"{work}/reports").select("line_id", "report")
-    occ = Window.partitionBy("report").orderBy("__o")
-    left = lines.withColumn("__o", F.lit(0)).withColumn("__k", F.row_number().over(occ)).drop("__o")
-    right = produced.withColumn("__k", F.row_number().over(Window.partitionBy("report").orderBy("line_id")))
-    return left.join(right, on=["report", "__k"], how="full").select("line_id", "report")
+    return pair_report_lines(lines, produced)
+
+
+def pair_report_lines(lines: DataFrame, produced: DataFrame) -> DataFrame:
+    """Pair report lines read back (``report``) with produced reports (``line_id, report``).
+
+    Returns ``line_id, report``: exactly one row per line, with ``line_id`` NULL for a line that no
+    produced report accounts for (a repeat). A produced report missing from the lines has no row.
+    """
+    counts = (
+        lines.groupBy("report")
+        .agg(F.count(F.lit(1)).alias("__in_folder"))
+        .join(produced.groupBy("report").agg(F.count(F.lit(1)).alias("__produced")), on="report", how="full")
+    )
+    equal = counts.where(F.col("__in_folder") == F.col("__produced")).select("report")
+    unequal = counts.where(~F.coalesce(F.col("__in_folder") == F.col("__produced"), F.lit(False))).select("report")
+    matched = produced.join(equal, on="report", how="left_semi")
+    left = lines.join(unequal, on="report", how="left_semi")
+    right = produced.join(unequal, on="report", how="left_semi")
+    left = left.withColumn("__k", F.row_number().over(Window.partitionBy("report").orderBy(F.lit(0))))
+    right = right.withColumn("__k", F.row_number().over(Window.partitionBy("report").orderBy("line_id")))
+    paired = left.join(right, on=["report", "__k"], how="left").select("line_id", "report")
+    return matched.select("line_id", "report").unionByName(paired)
 
 
 def stream_readings_to_table(spark: SparkSession, folder: str) -> DataFrame:

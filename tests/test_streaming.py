@@ -180,3 +180,13 @@ def test_foreach_sink_runs_once_per_row_and_skips_empty_batches(spark, sf0001, t
     assert calls == [2]
     assert trigger_options() == {"processingTime": "1 second"}
     assert trigger_options(backfill=True) == {"availableNow": True}
+
+
+def test_report_lines_pair_with_their_readings(spark):
+    # Made-up report texts: "x" three times (a common text), "y" repeated in the folder, "z" lost.
+    produced = spark.createDataFrame(
+        [(1, "x"), (2, "x"), (3, "x"), (4, "y"), (5, "z"), (6, "w")], "line_id bigint, report string"
+    )
+    lines = spark.createDataFrame([("x",), ("x",), ("x",), ("y",), ("y",), ("w",)], "report string")
+    got = sorted(live.pair_report_lines(lines, produced).collect(), key=lambda r: (r.report, r.line_id or 0))
+    assert [(r.line_id, r.report) for r in got] == [(6, "w"), (1, "x"), (2, "x"), (3, "x"), (None, "y"), (4, "y")]
