@@ -54,6 +54,15 @@ def mean_lines_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return means.mean(parse_readings_valid(spark, folder), "pm", ["name"], "n", "mean_pm")
 
 
+def feed_daily_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Mergeable partial means of the accepted feed readings: ``name, day, n, mean`` per city and day.
+
+    The result has the layout of the stored partial means, so what the feed delivered can be merged
+    with them (see ``airseries.operators.means.upsert_partials``).
+    """
+    return means.daily_partials(parse_readings_valid(spark, folder))
+
+
 def feed_reports(readings: DataFrame, by_city: bool = False, offsets: DataFrame | None = None) -> DataFrame:
     """Running count and mean PM2.5 in feed order plus the JSON report of each accepted reading.
 
@@ -136,6 +145,11 @@ SELECT name, count(*)::BIGINT AS n, avg(pm)::DOUBLE AS mean_pm
 FROM ({PARSE_READINGS_VALID_SQL}) GROUP BY name
 """
 
+FEED_DAILY_PARTIALS_SQL = f"""
+SELECT name, CAST(time AS DATE) AS day, count(pm)::BIGINT AS n, avg(pm)::DOUBLE AS mean
+FROM ({PARSE_READINGS_VALID_SQL}) GROUP BY name, CAST(time AS DATE)
+"""
+
 _FEED_REPORT_SQL = """
 '{"time":"' || strftime(time, '%Y-%m-%d %H') || '","city name":' || to_json(name)
   || ',"temperature":' || coalesce(CAST(temp AS VARCHAR), 'null')

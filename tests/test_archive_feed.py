@@ -17,6 +17,7 @@ CASES = [
     (feed.parse_readings_rejected, feed.PARSE_READINGS_REJECTED_SQL),
     (feed.batch_line_counts, feed.BATCH_LINE_COUNTS_SQL),
     (feed.mean_lines_by_city, feed.MEAN_LINES_BY_CITY_SQL),
+    (feed.feed_daily_partials, feed.FEED_DAILY_PARTIALS_SQL),
     (feed.reading_report_batch, feed.READING_REPORT_BATCH_SQL),
     (partials.merge_means_by_city, partials.MERGE_MEANS_BY_CITY_SQL),
     (partials.merge_means_global, partials.MERGE_MEANS_GLOBAL_SQL),
