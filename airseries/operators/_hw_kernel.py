@@ -95,12 +95,26 @@ def run(Y: np.ndarray, m: int, params: np.ndarray):
     return sse, level, trend, last_season
 
 
+# Elements per working array of the screening pass: small enough for the arrays of one step to stay
+# in the CPU cache, which roughly halves the time against screening many folds in one array.
+SCREEN_BLOCK_ELEMENTS = 40_000
+
+
 def screen(Y: np.ndarray, m: int, params: np.ndarray) -> np.ndarray:
     """Approximate training error of every candidate in float32 on the standardised series.
 
     ``Y``: ``(T, F)``; ``params``: ``(C, 3)``.  Returns ``(F, C)`` errors on the scale of ``Y``.
+    Columns are screened a few at a time (see ``SCREEN_BLOCK_ELEMENTS``); each column's result is
+    independent of the others.
     """
     Y = np.asarray(Y, dtype=np.float64)
+    cols = max(1, SCREEN_BLOCK_ELEMENTS // max(1, params.shape[0]))
+    if Y.shape[1] <= cols:
+        return _screen_columns(Y, m, params)
+    return np.concatenate([_screen_columns(Y[:, i : i + cols], m, params) for i in range(0, Y.shape[1], cols)])
+
+
+def _screen_columns(Y: np.ndarray, m: int, params: np.ndarray) -> np.ndarray:
     T, F = Y.shape
     mu = Y.mean(axis=0)
     sd = Y.std(axis=0)
