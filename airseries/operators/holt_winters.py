@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airseries.operators import _hw_kernel as K
-from airseries.session import ensure_on_executors
+from airseries.session import durable, ensure_on_executors
 
 # Parameter grids: the fine search grid (0, 0.05, ..., 1 for each parameter) and the small grid
 # (0.2, 0.5, 0.8) used for exactly reproducible fits.
@@ -105,7 +105,7 @@ def holt_winters_fit(
     spark = series.sparkSession
     ensure_on_executors(spark)
     staged = series.select(key, index, value).repartition(fit_partitions(spark), key)
-    return staged.groupBy(key).applyInPandas(fit_group, schema)
+    return durable(staged.groupBy(key).applyInPandas(fit_group, schema))
 
 
 def holt_winters_forecast(models: DataFrame, key: str, horizon: int, period: int) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,6 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def durable(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the shared checkpoint folder, cutting its lineage.
+
+    Used after expensive stages (model fits): if executors are lost later, Spark reads the saved
+    result back instead of recomputing every fit upstream.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
