@@ -5,8 +5,9 @@ input (``trigger(availableNow=True)``, the backfill form of the one-second live
 returns what its sink holds afterwards.  Checkpoints, state and outputs live in a fresh folder under
 the session's checkpoint folder, so every run starts clean and a rerun with the same folders resumes.
 
-Deliveries in these jobs are recorded by ``FolderTransport`` (the requests as the receiver would get
-them); live deployments pass an ``HttpTransport`` instead (see ``airseries.streaming.jobs``).
+Deliveries in these jobs are recorded with ``delivery.record_requests`` (the requests as the receiver
+would get them, written by Spark); live deployments send them with an ``HttpTransport`` instead (see
+``airseries.streaming.jobs``).
 """
 
 from __future__ import annotations
@@ -38,14 +39,13 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, trigger: dict | None
 
 def _reports_job(spark: SparkSession, folder: str, keys, deliver_to_folder: bool, text: bool = False):
     work = new_work_dir(spark, "live-report")
-    transport = delivery.FolderTransport(f"{work}/requests") if deliver_to_folder else None
     handler = RunningReportBatches(
         f"{work}/state",
         f"{work}/reports",
         keys=keys,
         url=delivery.submit_url(RECORDED_HOST, RECORDED_PORT) if deliver_to_folder else None,
-        transport=transport,
         text_dir=f"{work}/jsonl" if text else None,
+        record_dir=f"{work}/requests" if deliver_to_folder else None,
     )
     run_to_end(feed_table_stream(spark, folder), handler, f"{work}/checkpoint")
     return work
@@ -192,19 +192,25 @@ def shipped_line_marker_stream(spark: SparkSession, folder: str) -> DataFrame:
 class LineMarkerBatches:
     """``foreachBatch`` handler: pair each line with 1 and write the marker ``a`` once per line.
 
-    Markers go to ``marker_dir`` (one file per task) or, without a folder, to each executor's stdout.
+    With ``marker_dir`` the markers are a text table written by Spark, one folder per epoch and
+    replaced on replay, so each line's marker is there exactly once on any file system. Without a
+    folder, each task prints its markers to its executor's stdout.
     """
 
     def __init__(self, pairs_dir: str, marker_dir: str | None = None, marker: str = "a"):
         self.pairs_dir = pairs_dir.rstrip("/")
-        self.marker_dir = marker_dir
+        self.marker_dir = marker_dir.rstrip("/") if marker_dir else None
         self.marker = marker
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         pairs = pair_with_one(batch)
         pairs.write.mode("overwrite").parquet(f"{self.pairs_dir}/epoch={epoch_id}")
-        ensure_on_executors(batch.sparkSession)
-        pairs.select("line").foreachPartition(_marker_writer(self.marker_dir, self.marker, epoch_id))
+        markers = pairs.select(F.lit(self.marker).alias("value"))
+        if self.marker_dir:
+            markers.write.mode("overwrite").option("lineSep", "\n").text(f"{self.marker_dir}/epoch={epoch_id}")
+        else:
+            ensure_on_executors(batch.sparkSession)
+            markers.foreachPartition(_print_markers(self.marker))
 
 
 def pair_with_one(lines: DataFrame) -> DataFrame:
@@ -212,21 +218,13 @@ def pair_with_one(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", F.col("value").alias("line"), F.lit(1).alias("n"))
 
 
-def _marker_writer(folder: str | None, marker: str, epoch_id: int):
+def _print_markers(marker: str):
     def write(rows):
-        import os
         import sys
-        import uuid
-
-        if folder is None:
-            for _ in rows:
-                sys.stdout.write(marker + "\n")
-            return
-        path = folder[len("file:") :] if folder.startswith("file:") else folder
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, f"epoch-{epoch_id}-{uuid.uuid4().hex}.txt"), "w", encoding="utf-8") as fh:
-            for _ in rows:
-                fh.write(marker + "\n")
+
+        for _ in rows:
+            sys.stdout.write(marker + "\n")
+        sys.stdout.flush()
 
     return write
 
@@ -241,8 +239,7 @@ def http_report_delivery(spark: SparkSession, folder: str) -> DataFrame:
     reports = feed_reports(parse_readings_valid(spark, folder)).withColumn(
         "idempotency_key", F.concat_ws("-", F.lit("report"), F.col("line_id").cast("string"))
     )
-    transport = delivery.FolderTransport(f"{work}/requests")
-    delivery.deliver(reports, delivery.submit_url(RECORDED_HOST, RECORDED_PORT), transport)
+    delivery.record_requests(reports, delivery.submit_url(RECORDED_HOST, RECORDED_PORT), f"{work}/requests")
     return delivery.read_requests(spark, f"{work}/requests")
 
 

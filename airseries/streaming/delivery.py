@@ -8,8 +8,11 @@ and ``Idempotency-Key`` header, letting the receiver discard repeats.
 
 Transports are small objects with ``send(url, body: bytes, headers: dict) -> int`` (the status):
 ``HttpTransport`` uses ``urllib`` with a timeout and closes every response; ``FolderTransport``
-appends each request as one JSON line to a file of its own in a shared folder, for audits and for
-environments without a receiver.
+appends each request as one JSON line to a file on a local path (tests, single machines).
+
+``record_requests`` is the cluster-safe way to keep requests instead of sending them (audits,
+environments without a receiver): Spark writes them as JSON lines with its file commit protocol, to
+any file system it can write, all or nothing per call.
 """
 
 from __future__ import annotations
@@ -122,8 +125,34 @@ def deliver(
     reports.select(*cols).foreachPartition(send_partition)
 
 
+def record_requests(
+    reports: DataFrame,
+    url: str,
+    folder: str,
+    key_col: str = "idempotency_key",
+    body_col: str = "report",
+    id_col: str | None = "line_id",
+) -> None:
+    """Write the requests ``deliver`` would send as JSON lines to ``folder`` (replacing its content).
+
+    Each line holds ``url``, ``method``, ``headers`` and ``body``, as ``FolderTransport`` records them.
+    """
+    from pyspark.sql import functions as F
+
+    headers = [F.lit(CONTENT_TYPE).alias("Content-Type"), F.col(key_col).alias("Idempotency-Key")]
+    if id_col:
+        headers.append(F.col(id_col).cast("string").alias("X-Reading-Id"))
+    requests = reports.select(
+        F.lit(url).alias("url"),
+        F.lit("POST").alias("method"),
+        F.struct(*headers).alias("headers"),
+        F.col(body_col).alias("body"),
+    )
+    requests.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
+
+
 def read_requests(spark, folder: str) -> DataFrame:
-    """Requests recorded by ``FolderTransport``: ``line_id, idempotency_key, url, content_type, body``."""
+    """Recorded requests: ``line_id, idempotency_key, url, content_type, body``."""
     from pyspark.sql import functions as F
 
     schema = (

@@ -40,7 +40,9 @@ class RunningReportBatches:
     """``foreachBatch`` handler computing per-reading running means and reports of a feed stream.
 
     ``keys`` is ``()`` for the mean over all cities or ``("name",)`` per city.  Each epoch writes the
-    rows ``line_id, batch_id, time, name, pm, n, total, avg_pm, report`` to ``output``.
+    rows ``line_id, batch_id, time, name, pm, n, total, avg_pm, report`` to ``output``.  With ``url``
+    each report is POSTed through ``transport``, or, with ``record_dir``, its request is recorded
+    there per epoch instead of sent.
     """
 
     def __init__(
@@ -52,6 +54,7 @@ class RunningReportBatches:
         transport=None,
         key_prefix: str = "report",
         text_dir: str | None = None,
+        record_dir: str | None = None,
     ):
         self.state_dir = state_dir.rstrip("/")
         self.output_dir = output_dir.rstrip("/")
@@ -60,6 +63,7 @@ class RunningReportBatches:
         self.transport = transport
         self.key_prefix = key_prefix
         self.text_dir = text_dir.rstrip("/") if text_dir else None
+        self.record_dir = record_dir.rstrip("/") if record_dir else None
 
     def _state(self, spark, epoch_id: int) -> DataFrame | None:
         if epoch_id == 0:
@@ -85,7 +89,10 @@ class RunningReportBatches:
                 keyed = written.withColumn(
                     "idempotency_key", F.concat_ws("-", F.lit(self.key_prefix), F.col("line_id").cast("string"))
                 )
-                delivery.deliver(keyed, self.url, self.transport)
+                if self.record_dir:
+                    delivery.record_requests(keyed, self.url, f"{self.record_dir}/epoch={epoch_id}")
+                else:
+                    delivery.deliver(keyed, self.url, self.transport)
             totals = readings.groupBy(*self.keys).agg(
                 F.count(F.lit(1)).alias("_rows"),
                 F.count("pm").alias("n"),

@@ -190,3 +190,13 @@ def test_report_lines_pair_with_their_readings(spark):
     lines = spark.createDataFrame([("x",), ("x",), ("x",), ("y",), ("y",), ("w",)], "report string")
     got = sorted(live.pair_report_lines(lines, produced).collect(), key=lambda r: (r.report, r.line_id or 0))
     assert [(r.line_id, r.report) for r in got] == [(6, "w"), (1, "x"), (2, "x"), (3, "x"), (None, "y"), (4, "y")]
+
+
+def test_markers_once_per_line_and_replay_safe(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/reading_lines.parquet")
+    handler = live.LineMarkerBatches(str(tmp_path / "pairs"), str(tmp_path / "markers"))
+    handler(lines, 0)
+    handler(lines, 0)  # a replayed epoch replaces its own markers
+    markers = spark.read.text(str(tmp_path / "markers"))
+    assert markers.count() == lines.count()
+    assert markers.where("value != 'a'").count() == 0
