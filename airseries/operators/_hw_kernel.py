@@ -213,25 +213,68 @@ def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool):
     return idx, best
 
 
+def training_sse(Y: np.ndarray, m: int, params: np.ndarray) -> np.ndarray:
+    """Float64 training error of each column at each candidate (``params`` ``(F, C, 3)``), only.
+
+    Uses the error-correction form of the recursion (fewer operations per step than ``run``). It
+    equals ``run``'s error up to rounding, which is enough to compare candidates. Reported
+    states are always recomputed by ``run``.
+    """
+    Y = np.asarray(Y, dtype=np.float64)
+    T, F = Y.shape
+    A = np.ascontiguousarray(params[..., 0])
+    AB = A * params[..., 1]
+    GA = params[..., 2] * (1.0 - A)
+    C = A.shape[1]
+    l0, b0, s0 = start_values(Y, m)
+    level = np.repeat(l0[:, None], C, axis=1)
+    trend = np.repeat(b0[:, None], C, axis=1)
+    season = np.repeat(s0[:, :, None], C, axis=2)
+    sse = np.zeros((F, C))
+    e = np.empty((F, C))
+    tmp = np.empty((F, C))
+    with np.errstate(over="ignore", invalid="ignore"):
+        for t in range(m, T):
+            s_old = season[t % m]
+            level += trend
+            np.add(level, s_old, out=e)
+            np.subtract(Y[t][:, None], e, out=e)
+            np.multiply(e, e, out=tmp)
+            sse += tmp
+            np.multiply(A, e, out=tmp)
+            level += tmp
+            np.multiply(AB, e, out=tmp)
+            trend += tmp
+            np.multiply(GA, e, out=tmp)
+            s_old += tmp
+    return sse
+
+
 def refine(Y: np.ndarray, m: int, start: np.ndarray, start_sse: np.ndarray, step: float, rounds: int):
-    """Shrinking local search in [0, 1]^3 around ``start`` (``(F, 3)``); only lower errors are taken."""
+    """Shrinking local search in [0, 1]^3 around ``start`` (``(F, 3)``); only lower errors are taken.
+
+    Candidates are compared by ``training_sse``; ``start_sse`` is kept for columns never improved.
+    """
     Y = np.asarray(Y, dtype=np.float64)
     F = Y.shape[1]
     cur = start.copy()
-    cur_sse = start_sse.copy()
+    cur_sse = training_sse(Y, m, cur[:, None, :])[:, 0]
+    cur_sse = np.where(np.isfinite(cur_sse), cur_sse, np.inf)
+    improved = np.zeros(F, dtype=bool)
     offsets = grid([-1.0, 0.0, 1.0])
     h = step
     for _ in range(rounds):
         cand = np.clip(cur[:, None, :] + h * offsets[None, :, :], 0.0, 1.0)  # (F, 27, 3)
-        sse, *_ = run(Y, m, cand)
+        sse = training_sse(Y, m, cand)
         sse = np.where(np.isfinite(sse), sse, np.inf)
         k = np.argmin(sse, axis=1)
         new = sse[np.arange(F), k]
         better = new < cur_sse
         cur[better] = cand[np.arange(F), k][better]
         cur_sse[better] = new[better]
+        improved |= better
         h /= 2.0
-    return cur, cur_sse
+    return cur, np.where(improved, cur_sse, start_sse)
 
 
 def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refine_step: float = 0.025):
