@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Remove checkpoint files of results that are no longer referenced (see ``durable``).
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Model fits run one Python worker per core; one BLAS thread each avoids oversubscribing cores.
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
     "spark.ui.enabled": "false",
 }
 
