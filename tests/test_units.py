@@ -117,3 +117,40 @@ def test_error_metrics(spark):
     ]
     scores = {r.fold: r.s for r in df.groupBy("fold").agg(fold_sse(F.col("y"), F.col("yhat")).alias("s")).collect()}
     assert scores[0] == pytest.approx(8.5) and scores[1] == pytest.approx(250.0) and scores[2] is None
+
+
+def test_running_means_do_not_depend_on_partitioning_or_order(spark):
+    from airseries.operators.running import running_mean
+    from airseries.plans.archive import city_buckets, global_buckets
+
+    rng = np.random.default_rng(9)
+    # Made-up readings: three cities, one hot, repeated times and exact copies of some rows.
+    rows = []
+    for rid in range(600):
+        name = "hot" if rid % 3 else ["a", "b"][rid % 2]
+        minute = int(rng.integers(0, 300))
+        pm = None if rid % 17 == 0 else int(rng.integers(0, 200))
+        rows.append((rid, name, minute, pm))
+    rows += rows[::25]
+    schema = "reading_id bigint, name string, minute int, pm int"
+    base = spark.createDataFrame(rows, schema).withColumn(
+        "time", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("minute") * 60).cast("timestamp_ntz")
+    )
+    variants = [base.repartition(1), base.repartition(7, "reading_id"), base.orderBy(F.rand(3)).repartition(3)]
+    for keys, buckets in ((["name"], city_buckets()), ([], global_buckets())):
+        results = []
+        for df in variants:
+            out = running_mean(df, "pm", ["time", "reading_id"], buckets, keys=keys)
+            results.append(sorted((r.reading_id, r.n, r.total, r.avg_pm) for r in out.collect()))
+        assert results[0] == results[1] == results[2]
+        # The same figures by a plain loop in time order.
+        ordered = sorted(rows, key=lambda r: (r[2], r[0]))
+        n, total, expected = {}, {}, []
+        for rid, name, _, pm in ordered:
+            k = name if keys else None
+            if pm is not None:
+                n[k] = n.get(k, 0) + 1
+                total[k] = total.get(k, 0) + pm
+            c, t = n.get(k, 0), total.get(k)
+            expected.append((rid, c, t, t / c if c else None))
+        assert results[0] == sorted(expected, key=lambda e: (e[0], e[1]))
