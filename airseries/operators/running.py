@@ -26,6 +26,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Copies of one row generated per chunk when identical rows are collapsed.
+COPY_CHUNK = 4096
+
 
 def running_totals(
     df: DataFrame,
@@ -37,6 +40,9 @@ def running_totals(
     rows_col: str = "_rows",
     n_col: str = "_n",
     sum_col: str = "_sum",
+    collapse_copies: bool = False,
+    copy_chunk: int = COPY_CHUNK,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add cumulative totals, up to and including each row, within each key.
 
@@ -44,16 +50,32 @@ def running_totals(
     so far) and ``sum_col`` (their sum).  ``offsets`` may hold ``keys + [rows_col, n_col, sum_col]``
     to start from, e.g. totals carried from earlier micro-batches; keys without an offset start at 0.
     Rows equal in ``order`` and in every bucket are counted in an arbitrary but consistent order.
+
+    ``collapse_copies`` first counts identical rows, runs the totals over distinct rows and then
+    gives every copy its own figures (see ``_expand_copies``). That costs one more shuffle, and it
+    keeps a row repeated millions of times out of a single window task. ``weight`` names a column of
+    row multiplicities (each row counts that many times).
     """
+    if collapse_copies:
+        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        totals = running_totals(
+            counted, keys, order, buckets, value, offsets, rows_col, n_col, sum_col, weight="__copies"
+        )
+        return _expand_copies(totals, value, rows_col, n_col, sum_col, copy_chunk)
     keys = list(keys)
     bcols = [f"__bucket{i}" for i in range(len(buckets))]
     staged = df.select("*", *[b.alias(c) for b, c in zip(buckets, bcols)])
     v = F.col(value) if value else F.lit(None).cast("long")
 
+    if weight:
+        w = F.col(weight)
+        n_rows, n_vals, total = F.sum(w), F.sum(F.when(v.isNotNull(), w)), F.sum(v * w)
+    else:
+        n_rows, n_vals, total = F.count(F.lit(1)), F.count(v), F.sum(v)
     per_bucket = staged.groupBy(*keys, *bcols).agg(
-        F.count(F.lit(1)).alias("__brows"),
-        F.count(v).alias("__bn"),
-        F.sum(v).alias("__bsum"),
+        n_rows.alias("__brows"),
+        F.coalesce(n_vals, F.lit(0)).alias("__bn"),
+        total.alias("__bsum"),
     )
     before = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(
@@ -87,13 +109,35 @@ def running_totals(
 
     joined = staged.join(per_bucket, on=[*keys, *bcols], how="inner")
     within = Window.partitionBy(*keys, *bcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = joined.withColumn(rows_col, F.col("__orows") + F.count(F.lit(1)).over(within))
+    out = joined.withColumn(rows_col, F.col("__orows") + n_rows.over(within))
     if value:
-        out = out.withColumn(n_col, F.col("__on") + F.count(v).over(within))
-        out = out.withColumn(sum_col, _add_nullable(F.col("__osum"), F.sum(v).over(within)))
+        out = out.withColumn(n_col, F.col("__on") + F.coalesce(n_vals.over(within), F.lit(0)))
+        out = out.withColumn(sum_col, _add_nullable(F.col("__osum"), total.over(within)))
     return out.drop(*bcols, "__orows", "__on", "__osum")
 
 
+def _expand_copies(totals: DataFrame, value, rows_col: str, n_col: str, sum_col: str, chunk: int) -> DataFrame:
+    """One row per copy from distinct rows whose totals include all their ``__copies`` copies.
+
+    Copy ``i`` of ``m`` comes ``m - i`` rows before the last one, so it takes the totals less
+    ``m - i`` rows (and values). Copies are generated in chunks of ``chunk``, which bounds the
+    arrays built per row.
+    """
+    m = F.col("__copies")
+    chunks = totals.withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((m - 1) / chunk).cast("long"))))
+    copies = chunks.withColumn(
+        "__i",
+        F.explode(F.sequence(F.col("__chunk") * chunk + 1, F.least(m, (F.col("__chunk") + 1) * chunk))),
+    )
+    later = m - F.col("__i")
+    out = copies.withColumn(rows_col, F.col(rows_col) - later)
+    if value:
+        v = F.col(value)
+        out = out.withColumn(n_col, F.col(n_col) - F.when(v.isNotNull(), later).otherwise(F.lit(0)))
+        out = out.withColumn(sum_col, F.when(v.isNotNull(), F.col(sum_col) - later * v).otherwise(F.col(sum_col)))
+    return out.drop("__copies", "__chunk", "__i")
+
+
 def _add_nullable(a: Column, b: Column) -> Column:
     """a + b where a NULL side counts as 0, NULL only if both are NULL."""
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
@@ -109,13 +153,17 @@ def running_mean(
     n_col: str = "n",
     total_col: str = "total",
     avg_col: str = "avg_pm",
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """Running count, sum and mean of ``value`` within ``keys`` along ``order``.
 
     ``n`` counts non-NULL values up to and including the row, ``total`` is their sum and the mean is
     NULL while ``n`` is 0.  A row with a NULL value still gets the running figures.
     """
-    out = running_totals(df, keys, order, buckets, value=value, offsets=offsets, n_col=n_col, sum_col=total_col)
+    out = running_totals(
+        df, keys, order, buckets, value=value, offsets=offsets, n_col=n_col, sum_col=total_col,
+        collapse_copies=collapse_copies,
+    )
     return out.drop("_rows").withColumn(avg_col, F.try_divide(F.col(total_col).cast("double"), F.col(n_col)))
 
 

@@ -154,3 +154,24 @@ def test_running_means_do_not_depend_on_partitioning_or_order(spark):
             c, t = n.get(k, 0), total.get(k)
             expected.append((rid, c, t, t / c if c else None))
         assert results[0] == sorted(expected, key=lambda e: (e[0], e[1]))
+
+
+def test_collapsing_copies_gives_every_copy_its_own_figures(spark):
+    from airseries.operators.running import running_totals
+    from airseries.plans.archive import city_buckets
+
+    # Made-up readings: one reading copied 3,000 times (a hot group of copies), others copied a few times.
+    rows = [(1, "hot", 5, 40)] * 3000 + [(2, "hot", 3, None)] * 3 + [(3, "hot", 9, 7), (4, "cold", 1, 2)] * 2
+    rows += [(5, "hot", 5, 11), (6, "cold", 2, None)]
+    df = spark.createDataFrame(rows, "reading_id bigint, name string, minute int, pm int").withColumn(
+        "time", F.timestamp_seconds(F.lit(1_700_000_000) + F.col("minute") * 60).cast("timestamp_ntz")
+    )
+    for keys in (["name"], []):
+        plain = running_totals(df, keys, ["time", "reading_id"], city_buckets(), value="pm")
+        collapsed = running_totals(
+            df, keys, ["time", "reading_id"], city_buckets(), value="pm", collapse_copies=True, copy_chunk=7
+        )
+        cols = ["reading_id", "name", "_rows", "_n", "_sum"]
+        a = sorted(tuple(r) for r in plain.select(*cols).collect())
+        b = sorted(tuple(r) for r in collapsed.select(*cols).collect())
+        assert a == b and len(b) == len(rows)
