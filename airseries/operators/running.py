@@ -173,7 +173,8 @@ def positions(
     order: Sequence[str],
     buckets: Sequence[Column],
     idx_col: str = "idx",
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """Number the rows of each key 0, 1, 2, ... along ``order``, without gaps."""
-    out = running_totals(df, keys, order, buckets)
+    out = running_totals(df, keys, order, buckets, collapse_copies=collapse_copies)
     return out.withColumn(idx_col, F.col("_rows") - 1).drop("_rows")

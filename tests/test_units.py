@@ -175,3 +175,9 @@ def test_collapsing_copies_gives_every_copy_its_own_figures(spark):
         a = sorted(tuple(r) for r in plain.select(*cols).collect())
         b = sorted(tuple(r) for r in collapsed.select(*cols).collect())
         assert a == b and len(b) == len(rows)
+    from airseries.operators.running import positions
+
+    order = ["time", "reading_id"]
+    plain = positions(df, ["name"], order, city_buckets()).select("reading_id", "idx")
+    collapsed = positions(df, ["name"], order, city_buckets(), collapse_copies=True).select("reading_id", "idx")
+    assert sorted(tuple(r) for r in collapsed.collect()) == sorted(tuple(r) for r in plain.collect())
