@@ -168,8 +168,9 @@ def near_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     compared once.  Null texts and texts without words are alone, and so are rows without an id.
 
     Texts that share a band of samples are candidates.  A bucket of candidates isn't compared pair by pair.
-    In each round its most central text, the one with the most candidates in all, is compared with those
-    not yet in its group, and then steps aside.  Rounds end when one finds no new link.
+    First its most central text, the one with the most candidates in all, is compared with the others and
+    steps aside.  In further rounds the most central ones of 2, 4, 8, ... parts of the bucket are compared with
+    those not yet in their groups.  Rounds end when one finds no new link.
 
     Returns per row of ``docs``: ``doc_id``, ``group_id`` (the smallest id of its group) and ``kept``
     (``doc_id`` is that id).
@@ -192,18 +193,21 @@ def near_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "node long, component long")
+    parts = 1
     while True:
         members = members.select("id", "bucket", "central").join(groups, F.col("id") == F.col("node"), "left")
         members = durable(members.select("id", "bucket", "central", F.coalesce("component", "id").alias("group")))
-        leader = members.groupBy("bucket").agg(F.max(F.struct("central", "id", "group")).alias("leader"))
-        met = members.join(leader, "bucket")
+        part = F.pmod(F.xxhash64("id"), F.lit(parts))
+        leaders = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "id", "group")).alias("leader"))
+        met = members.join(leaders, "bucket")
         pairs = met.where("group != leader.group").select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
         found = durable(_verified(pairs, texts, rarity, threshold))
         if found.isEmpty():
             break
         links = links.unionByName(found)
         groups = durable(components(links))
-        members = met.where("id != leader.id")
+        members = members.join(leaders.select("bucket", F.col("leader.id").alias("id")), ["bucket", "id"], "left_anti")
+        parts *= 2
     own = distinct.join(groups, F.col("id") == F.col("node"), "left").select("copy", F.coalesce("component", "id").alias("group_id"))
     grouped = sampled.select("doc_id", "copy").join(own, "copy").select("doc_id", "group_id").distinct()
     out = docs.select("doc_id").join(grouped, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
