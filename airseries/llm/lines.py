@@ -18,7 +18,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     described = F.transform(
         F.split("text", "\n"), lambda line, at: F.struct(at.alias("at"), F.xxhash64(F.trim(line)).alias("name"), F.length(F.trim(line)).alias("chars"))
     )
-    exploded = docs.select(_doc_key().alias("doc"), F.posexplode(F.filter(described, lambda line: line.chars > 0)).alias("line", "own"))
+    exploded = docs.where("doc_id is not null").select(_doc_key().alias("doc"), F.posexplode(F.filter(described, lambda line: line.chars > 0)).alias("line", "own"))
     return exploded.select("doc", "line", "own.*")
 
 
@@ -103,7 +103,7 @@ def delete_repeated_lines(docs: DataFrame, min_chars: int = 150) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; all columns are kept, with their names.  Only runs of at least
     ``min_chars`` characters count, so short notices and headings stay.  Lines are equal if they are so
-    without outer spaces.  Null and empty texts stay as they are, and so do rows without an id.  Rows that
+    without outer spaces.  Null and empty texts stay as they are; so do rows without an id, which count for nothing.  Rows that
     are equal in id and text count as one document.
 
     Adds ``lines_deleted``, in place of any column of that name.

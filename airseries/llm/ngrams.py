@@ -32,8 +32,9 @@ def ngram_buckets(points: np.ndarray, n: int, buckets: int) -> np.ndarray:
     """The hash bucket of the n-gram that starts at each position; ``buckets`` itself where a text ends within it."""
     mixed = np.full(len(points), n, dtype=np.uint32)
     whole = np.ones(len(points), dtype=bool)
+    padded = np.pad(points, (0, n))
     for k in range(n):
-        here = np.concatenate([points[k:], np.zeros(k, np.uint32)])
+        here = padded[k : k + len(points)]
         whole &= here != END
         mixed = (mixed ^ here) * np.uint32(2654435761)
         mixed ^= mixed >> np.uint32(15)
