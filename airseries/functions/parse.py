@@ -41,7 +41,7 @@ JSON_OPTIONS = {
 }
 
 # Accepted time forms: date, then 'T' or one space, then HH, HH:mm, HH:mm:ss or HH:mm:ss.f (1-6 digits).
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}(:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 
 
 def parse_local_time(text: Column) -> Column:
@@ -55,6 +55,17 @@ def parse_local_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), full.try_cast("timestamp_ntz"))
 
 
+def one_json_value(text: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it, given that a JSON object starts it.
+
+    In an array, a second value or a stray brace shows.  A stray bracket would close the array unseen, so a
+    text with brackets is also tried as a member of an object.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return alone & (~text.contains("]") | member)
+
+
 def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded fields and an ``accepted`` flag to each feed line.
 
@@ -71,6 +82,7 @@ def decode_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         & time.isNotNull()
         & F.coalesce(name_is_string, F.lit(False))
         & F.col("__r.pm").isNotNull()
+        & one_json_value(F.col(value_col))
     )
     return decoded.select(
         *[c for c in lines.columns],

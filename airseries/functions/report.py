@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 # Report keys in output order.
 REPORT_KEYS = ("time", "city name", "temperature", "humidity", "pm2.5", "average pm2.5")
 
-HOUR_FORMAT = "yyyy-MM-dd HH"
+HOUR_LENGTH = len("yyyy-MM-dd HH")
 
 
 def format_hour(time: Column) -> Column:
     """Render a local timestamp to the hour, minutes dropped: ``2023-03-14 05``."""
-    return F.date_format(time, HOUR_FORMAT)
+    return F.left(time.cast("timestamp_ntz").cast("string"), F.lit(HOUR_LENGTH))
 
 
 def six_decimals(x: Column) -> Column:

@@ -54,7 +54,7 @@ def _fit_one(y: np.ndarray, positions: np.ndarray, period: int, params: np.ndarr
         return row
     dense = np.full(n, np.nan)
     dense[positions] = y
-    if len(np.unique(positions)) != n or not np.isfinite(dense).all():
+    if len(positions) != n or len(np.unique(positions)) != n or not np.isfinite(dense).all():
         row["status"] = "invalid_input"
         return row
     res = K.fit(dense[:, None], period, params, REFINE_ROUNDS if refine else 0)
@@ -94,7 +94,6 @@ def holt_winters_fit(
     columns = [c.split()[0] for c in MODEL_FIELDS.split(", ")]
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.drop_duplicates(subset=[index])
         y = pdf[value].to_numpy(dtype=np.float64, na_value=np.nan)
         pos = pdf[index].to_numpy(dtype=np.int64)
         row = _fit_one(y, pos, period, params, refine)

@@ -93,7 +93,7 @@ def running_totals(
             F.col(sum_col).alias("__ssum"),
         )
         if keys:
-            per_bucket = per_bucket.join(start, on=keys, how="left")
+            per_bucket = _join_null_safe(per_bucket, start, keys, "left")
         else:
             # One starting row for the whole table: an equi-join on a constant key.
             per_bucket = per_bucket.withColumn("__all", F.lit(0)).join(
@@ -107,7 +107,7 @@ def running_totals(
             _add_nullable(F.col("__osum"), F.col("__ssum")).alias("__osum"),
         )
 
-    joined = staged.join(per_bucket, on=[*keys, *bcols], how="inner")
+    joined = _join_null_safe(staged, per_bucket, [*keys, *bcols], "inner")
     within = Window.partitionBy(*keys, *bcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     out = joined.withColumn(rows_col, F.col("__orows") + n_rows.over(within))
     if value:
@@ -116,6 +116,13 @@ def running_totals(
     return out.drop(*bcols, "__orows", "__on", "__osum")
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which NULL keys meet; the key columns come from ``left``."""
+    right = right.withColumnsRenamed({c: f"__right_{c}" for c in on})
+    match = [F.col(c).eqNullSafe(F.col(f"__right_{c}")) for c in on]
+    return left.join(right, on=match, how=how).drop(*[f"__right_{c}" for c in on])
+
+
 def _expand_copies(totals: DataFrame, value, rows_col: str, n_col: str, sum_col: str, chunk: int) -> DataFrame:
     """One row per copy from distinct rows whose totals include all their ``__copies`` copies.
 

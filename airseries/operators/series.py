@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airseries.functions.clock import hour_number, hour_start
+
 # Window settings of the rolling-origin backtest: training width, horizon and step (points).
 DEFAULT_WIDTH = 4320
 DEFAULT_HORIZON = 10
@@ -152,22 +154,21 @@ def hourly_series(readings: DataFrame, key: str = "name", time_col: str = "time"
     """
     hourly = (
         readings.where(F.col(value).isNotNull())
-        .groupBy(key, F.date_trunc("hour", F.col(time_col)).cast("timestamp_ntz").alias("hour"))
+        .groupBy(key, hour_number(F.col(time_col)).alias("__hour"))
         .agg(F.avg(F.col(value).cast("double")).alias("__y"))
     )
-    spans = hourly.groupBy(key).agg(F.min("hour").alias("__first"), F.max("hour").alias("__last"))
+    spans = hourly.groupBy(key).agg(F.min("__hour").alias("__first"), F.max("__hour").alias("__last"))
     grid = spans.select(
         key,
         "__first",
-        F.explode(F.sequence(F.col("__first"), F.col("__last"), F.expr("INTERVAL 1 HOUR"))).alias("hour"),
+        F.explode(F.sequence("__first", "__last")).alias("__hour"),
     )
-    filled = grid.join(hourly, on=[key, "hour"], how="left")
-    w = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    filled = grid.join(hourly, on=[key, "__hour"], how="left")
+    w = Window.partitionBy(key).orderBy("__hour").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
         key,
-        ((F.unix_micros(F.col("hour").cast("timestamp")) - F.unix_micros(F.col("__first").cast("timestamp")))
-         / F.lit(3_600_000_000)).cast("long").alias("idx"),
-        "hour",
+        (F.col("__hour") - F.col("__first")).alias("idx"),
+        hour_start(F.col("__hour")).alias("hour"),
         F.last("__y", ignorenulls=True).over(w).alias("y"),
         F.col("__y").isNull().alias("filled"),
     )

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airseries.functions.clock import hour_number, minute_number
 from airseries.functions.report import report_json
 from airseries.operators import means
 from airseries.operators.running import positions, running_mean
@@ -22,11 +23,11 @@ from airseries.sources import tables
 # Buckets for running figures over the archive: an hour of reading time per city, a minute of
 # reading time over all cities (see airseries.operators.running).
 def city_buckets():
-    return [F.date_trunc("hour", F.col("time"))]
+    return [hour_number(F.col("time"))]
 
 
 def global_buckets():
-    return [F.date_trunc("minute", F.col("time"))]
+    return [minute_number(F.col("time"))]
 
 
 def mean_pm_global(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,7 @@ def main(argv: list[str] | None = None) -> None:
             keys=("name",) if args["by_city"] else (),
             url=delivery.submit_url(args["dest_host"], args["dest_port"]),
             transport=delivery.HttpTransport(),
+            quarantine_dir=f"{work}/quarantine",
         )
     query = start_micro_batches(lines, _numbered(handler), f"{work}/checkpoint")
     query.awaitTermination()

@@ -19,12 +19,13 @@ epoch stays the same size however long the stream runs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airseries.functions.parse import accepted_readings
+from airseries.functions.parse import accepted_readings, rejected_lines
 from airseries.plans.feed import feed_reports
 from airseries.streaming import delivery
 from airseries.streaming.sources import number_lines
@@ -42,7 +43,7 @@ class RunningReportBatches:
     ``keys`` is ``()`` for the mean over all cities or ``("name",)`` per city.  Each epoch writes the
     rows ``line_id, batch_id, time, name, pm, n, total, avg_pm, report`` to ``output``.  With ``url``
     each report is POSTed through ``transport``, or, with ``record_dir``, its request is recorded
-    there per epoch instead of sent.
+    there per epoch instead of sent.  Lines that are no readings are kept in ``quarantine_dir``, if given.
     """
 
     def __init__(
@@ -55,6 +56,7 @@ class RunningReportBatches:
         key_prefix: str = "report",
         text_dir: str | None = None,
         record_dir: str | None = None,
+        quarantine_dir: str | None = None,
     ):
         self.state_dir = state_dir.rstrip("/")
         self.output_dir = output_dir.rstrip("/")
@@ -63,6 +65,7 @@ class RunningReportBatches:
         self.transport = transport
         self.key_prefix = key_prefix
         self.text_dir = text_dir.rstrip("/") if text_dir else None
+        self.quarantine_dir = quarantine_dir.rstrip("/") if quarantine_dir else None
         self.record_dir = record_dir.rstrip("/") if record_dir else None
 
     def _state(self, spark, epoch_id: int) -> DataFrame | None:
@@ -71,13 +74,24 @@ class RunningReportBatches:
         schema = ", ".join([f"{k} STRING" for k in self.keys] + ["_rows BIGINT", "n BIGINT", "total BIGINT"])
         return spark.read.schema(schema).parquet(f"{self.state_dir}/epoch={epoch_id - 1}")
 
+    def _run_id(self, spark) -> str:
+        """A random name of this stream, kept with its state: equal in retries and restarts, new in a new run."""
+        folder = f"{self.state_dir}-run"
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+        if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+            spark.createDataFrame([(uuid.uuid4().hex[:12],)], "id string").coalesce(1).write.mode("overwrite").text(folder)
+        return spark.read.text(folder).first()[0]
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         if "line_id" not in batch.columns:
             batch = number_lines(batch, epoch_id)
         offsets = self._state(spark, epoch_id)
-        readings = accepted_readings(batch.select("line_id", "batch_id", "value")).persist()
+        lines = batch.select("line_id", "batch_id", "value")
+        readings = accepted_readings(lines).persist()
         try:
+            if self.quarantine_dir:
+                rejected_lines(lines).write.mode("overwrite").parquet(f"{self.quarantine_dir}/epoch={epoch_id}")
             reports = feed_reports(readings, by_city=bool(self.keys), offsets=offsets)
             reports.write.mode("overwrite").parquet(f"{self.output_dir}/epoch={epoch_id}")
             written = spark.read.schema(REPORT_SCHEMA).parquet(f"{self.output_dir}/epoch={epoch_id}")
@@ -87,7 +101,7 @@ class RunningReportBatches:
                 )
             if self.url:
                 keyed = written.withColumn(
-                    "idempotency_key", F.concat_ws("-", F.lit(self.key_prefix), F.col("line_id").cast("string"))
+                    "idempotency_key", F.concat_ws("-", F.lit(self.key_prefix), F.lit(self._run_id(spark)), F.col("line_id").cast("string"))
                 )
                 if self.record_dir:
                     delivery.record_requests(keyed, self.url, f"{self.record_dir}/epoch={epoch_id}")

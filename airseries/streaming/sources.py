@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airseries.operators.running import positions
+
 FEED_SCHEMA = "line_id BIGINT, batch_id BIGINT, arrived_at TIMESTAMP, value STRING"
 
 
@@ -20,12 +22,19 @@ def feed_table_stream(
     table: str = "reading_lines",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of a stored feed table (``<folder>/<table>.parquet`` or a folder of
-    such files) as they appear, oldest first; replayable, so restarts lose nothing."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the files of a stored feed table, oldest first; replayable, so restarts lose nothing.
+
+    The table ``<folder>/<table>.parquet`` is one file or, as Spark writes it, a folder of files that may
+    grow.  Files beside it are never read.
+    """
+    name = f"{table}.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder}/{name}")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def feed_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -59,16 +68,22 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
 
 
-def number_lines(batch: DataFrame, epoch_id: int, lines_per_batch_bound: int = 1 << 32) -> DataFrame:
+LINES_PER_BATCH = 1 << 32
+
+
+def number_lines(batch: DataFrame, epoch_id: int) -> DataFrame:
     """Give a micro-batch of bare text lines a ``batch_id`` (the epoch) and a unique ``line_id``.
 
-    ``line_id = epoch_id * lines_per_batch_bound + position``, positions from
-    ``monotonically_increasing_id`` (unique, increasing within each partition).
+    Lines are numbered without gaps across the batch's partitions, from ``epoch_id * 2**32``, so ids of
+    different batches never meet.
     """
-    return batch.select(
-        (F.lit(epoch_id) * F.lit(lines_per_batch_bound) + F.monotonically_increasing_id()).alias("line_id"),
+    raw = batch.select("value", F.monotonically_increasing_id().alias("__raw"))
+    partition = F.shiftright("__raw", 33)  # the upper bits of Spark's ids
+    numbered = positions(raw, [], ["__raw"], [partition], idx_col="__at")
+    return numbered.select(
+        (F.lit(epoch_id * LINES_PER_BATCH) + F.col("__at")).cast("long").alias("line_id"),
         F.lit(epoch_id).cast("long").alias("batch_id"),
-        F.col("value"),
+        "value",
     )
 
 
