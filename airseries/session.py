@@ -7,6 +7,7 @@ fresh private folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -73,6 +74,16 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle and checkpoint files of results that nothing refers to any more.
+
+    Spark does so when its driver collects garbage, which may be long after.  Jobs of many rounds call this
+    between rounds, so that their disk use doesn't add up.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
