@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airseries.session import durable
+from airseries.session import durable, release_unused
 
 
 def _stars(links: DataFrame, larger: bool) -> DataFrame:
@@ -41,6 +41,7 @@ def components(links: DataFrame) -> DataFrame:
             break
         state = now
         links = durable(_stars(_stars(links, True), False))
+        release_unused(links.sparkSession)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )

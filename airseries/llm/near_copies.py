@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airseries.llm.batches import by_bytes
 from airseries.llm.components import components
 from airseries.llm.ngrams import code_points, letters
-from airseries.session import durable, ensure_on_executors, new_work_dir
+from airseries.session import durable, ensure_on_executors, new_work_dir, release_unused
 
 WORDS = 5  # in a shingle
 WORD_BUCKETS = 1 << 18
@@ -208,6 +208,7 @@ def near_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         groups = durable(components(links))
         members = members.join(leaders.select("bucket", F.col("leader.id").alias("id")), ["bucket", "id"], "left_anti")
         parts *= 2
+        release_unused(spark)
     own = distinct.join(groups, F.col("id") == F.col("node"), "left").select("copy", F.coalesce("component", "id").alias("group_id"))
     grouped = sampled.select("doc_id", "copy").join(own, "copy").select("doc_id", "group_id").distinct()
     out = docs.select("doc_id").join(grouped, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
