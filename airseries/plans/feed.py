@@ -15,6 +15,7 @@ from airseries.functions.parse import MEASURES, accepted_readings, decode_lines,
 from airseries.functions.report import report_json
 from airseries.operators import means
 from airseries.operators.running import running_mean
+from airseries.session import durable
 from airseries.sources import tables
 
 # Running figures over the feed are bucketed by an hour of arrival (3,600 one-second batches).
@@ -86,8 +87,11 @@ def feed_reports(readings: DataFrame, by_city: bool = False, offsets: DataFrame
 
 
 def reading_report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Each accepted feed reading with the running mean PM2.5 over all cities and its JSON report."""
-    out = feed_reports(parse_readings_valid(spark, folder))
+    """Each accepted feed reading with the running mean PM2.5 over all cities and its JSON report.
+
+    The decoded readings are kept in the checkpoint folder, as the running mean reads them twice.
+    """
+    out = feed_reports(durable(parse_readings_valid(spark, folder)))
     return out.select("line_id", "batch_id", "time", "name", "pm", "n", "avg_pm", "report")
 
 

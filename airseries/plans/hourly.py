@@ -14,6 +14,7 @@ from airseries.operators import backtest as BT
 from airseries.operators import holt_winters as HW
 from airseries.operators.series import hourly_series
 from airseries.plans.feed import parse_readings_valid
+from airseries.session import durable
 from airseries.sources import tables
 
 PERIOD = 24
@@ -25,6 +26,7 @@ HOURLY_STEP = 20
 
 def forecast_hours(series: DataFrame, key: str = "name") -> DataFrame:
     """Fit each hourly series (period 24) and forecast the next ten hours."""
+    series = durable(series)
     models = HW.holt_winters_fit(series.select(key, "idx", "y"), key, PERIOD)
     fc = HW.holt_winters_forecast(models, key, HORIZON, PERIOD)
     last = series.groupBy(key).agg(F.max("hour").alias("__last"))
@@ -47,7 +49,7 @@ def hourly_city_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_hourly_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next ten hours of PM2.5 for every city, from the hourly series of the accepted feed readings."""
-    return forecast_hours(hourly_series(parse_readings_valid(spark, folder)))
+    return forecast_hours(hourly_series(durable(parse_readings_valid(spark, folder))))
 
 
 def hourly_backtest_by_city(spark: SparkSession, folder: str) -> DataFrame:
