@@ -5,9 +5,9 @@ input (``trigger(availableNow=True)``, the backfill form of the one-second live
 returns what its sink holds afterwards.  Checkpoints, state and outputs live in a fresh folder under
 the session's checkpoint folder, so every run starts clean and a rerun with the same folders resumes.
 
-Deliveries in these jobs are recorded with ``delivery.record_requests`` (the requests as the receiver
-would get them, written by Spark); live deployments send them with an ``HttpTransport`` instead (see
-``airseries.streaming.jobs``).
+Deliveries of the stream jobs are recorded with ``delivery.record_requests`` (the requests as the
+receiver would get them, written by Spark), and ``http_report_delivery`` posts through a dry run unless
+given another transport.  Live deployments send with an ``HttpTransport`` (see ``airseries.streaming.jobs``).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airseries.functions.parse import accepted_readings, rejected_lines
 from airseries.plans.feed import FEED_REPORTS_BY_CITY_SQL, FEED_REPORTS_SQL, feed_reports, parse_readings_valid
-from airseries.session import ensure_on_executors, new_work_dir
+from airseries.session import durable, ensure_on_executors, new_work_dir
 from airseries.streaming import delivery
 from airseries.streaming.running import RunningReportBatches, read_epochs
 from airseries.streaming.sources import feed_table_stream
@@ -229,18 +229,21 @@ def _print_markers(marker: str):
     return write
 
 
-def http_report_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """POST every report of the batch feed report once to ``/submit``, recorded as received.
+def http_report_delivery(
+    spark: SparkSession, folder: str, host: str = RECORDED_HOST, port: int = RECORDED_PORT, transport=None
+) -> DataFrame:
+    """POST every report of the batch feed report to ``/submit``; returns the acknowledged requests.
 
     The idempotency key is ``report-<line_id>``: the same on every retry of one report, different
-    between reports.
+    between reports.  Without a ``transport`` this is a dry run in which every request is accepted.
     """
     work = new_work_dir(spark, "delivery")
-    reports = feed_reports(parse_readings_valid(spark, folder)).withColumn(
+    reports = feed_reports(durable(parse_readings_valid(spark, folder))).withColumn(
         "idempotency_key", F.concat_ws("-", F.lit("report"), F.col("line_id").cast("string"))
     )
-    delivery.record_requests(reports, delivery.submit_url(RECORDED_HOST, RECORDED_PORT), f"{work}/requests")
-    return delivery.read_requests(spark, f"{work}/requests")
+    transport = transport or delivery.DryRunTransport()
+    delivery.acknowledged_requests(reports, delivery.submit_url(host, port), transport).write.parquet(work)
+    return spark.read.parquet(work)
 
 
 # --- The same results in SQL (DuckDB dialect) -------------------------------------------------

@@ -13,6 +13,8 @@ all cities) would send every reading through one task.  ``RunningReportBatches``
 * results go to ``<output>/epoch=<id>`` with overwrite, which the file commit protocol makes
   all-or-nothing; optional delivery (HTTP or any transport) follows, at least once.
 
+Only the latest snapshots of the totals are kept; a restart needs the last one or two.
+
 The handler reads state from files, never from the previous batch's lineage, so the plan of each
 epoch stays the same size however long the stream runs.
 """
@@ -30,6 +32,7 @@ from airseries.plans.feed import feed_reports
 from airseries.streaming import delivery
 from airseries.streaming.sources import number_lines
 
+SNAPSHOTS_KEPT = 10
 STATE_COLUMNS = ("_rows", "n", "total")
 REPORT_SCHEMA = (
     "line_id BIGINT, batch_id BIGINT, time TIMESTAMP_NTZ, name STRING, pm INT, "
@@ -67,6 +70,7 @@ class RunningReportBatches:
         self.text_dir = text_dir.rstrip("/") if text_dir else None
         self.quarantine_dir = quarantine_dir.rstrip("/") if quarantine_dir else None
         self.record_dir = record_dir.rstrip("/") if record_dir else None
+        self._snapshots: list[str] = []  # written by this handler, oldest first
 
     def _state(self, spark, epoch_id: int) -> DataFrame | None:
         if epoch_id == 0:
@@ -74,6 +78,16 @@ class RunningReportBatches:
         schema = ", ".join([f"{k} STRING" for k in self.keys] + ["_rows BIGINT", "n BIGINT", "total BIGINT"])
         return spark.read.schema(schema).parquet(f"{self.state_dir}/epoch={epoch_id - 1}")
 
+    def _save_state(self, totals: DataFrame, epoch_id: int) -> None:
+        """Write the snapshot of an epoch and remove the oldest ones that this handler has written."""
+        spark, folder = totals.sparkSession, f"{self.state_dir}/epoch={epoch_id}"
+        totals.write.mode("overwrite").parquet(folder)
+        if folder not in self._snapshots:
+            self._snapshots.append(folder)
+        while len(self._snapshots) > SNAPSHOTS_KEPT:
+            path = spark._jvm.org.apache.hadoop.fs.Path(self._snapshots.pop(0))
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
     def _run_id(self, spark) -> str:
         """A random name of this stream, kept with its state: equal in retries and restarts, new in a new run."""
         folder = f"{self.state_dir}-run"
@@ -116,7 +130,7 @@ class RunningReportBatches:
                 totals = totals.unionByName(offsets.select(*self.keys, *STATE_COLUMNS)).groupBy(*self.keys).agg(
                     *[F.sum(c).alias(c) for c in STATE_COLUMNS]
                 )
-            totals.write.mode("overwrite").parquet(f"{self.state_dir}/epoch={epoch_id}")
+            self._save_state(totals, epoch_id)
         finally:
             readings.unpersist()
 

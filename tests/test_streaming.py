@@ -1,5 +1,6 @@
 """Streaming jobs: several batches and a restart give the batch result; replays count once."""
 
+import io
 import os
 import time
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airseries.plans import feed, live
-from airseries.streaming import delivery, jobs
+from airseries.streaming import delivery, jobs, running
 from airseries.streaming.running import RunningReportBatches, read_epochs
 from airseries.streaming.sources import feed_folder_stream, socket_lines
 
@@ -134,6 +135,75 @@ def test_delivery_gives_up_after_bounded_retries(spark, tmp_path):
         delivery.deliver(df, "http://h:1/submit", DownTransport(str(tmp_path)), retries=1, backoff=0.0)
 
 
+def test_report_delivery_returns_what_was_acknowledged(spark, sf0001):
+    class BusyTransport(delivery.DryRunTransport):
+        """Answers 503 to the first try of every request (made-up receiver for the test)."""
+
+        def open(self):
+            self.tried = set()
+            return self
+
+        def send(self, url, body, headers):
+            key = headers["Idempotency-Key"]
+            first = key not in self.tried
+            self.tried.add(key)
+            return 503 if first else 202
+
+    class DownTransport(delivery.DryRunTransport):
+        """A receiver that always answers 500 (made up for the test)."""
+
+        def send(self, url, body, headers):
+            return 500
+
+    reports = feed.reading_report_batch(spark, sf0001).limit(20).withColumn("idempotency_key", F.col("line_id").cast("string"))
+    sent = delivery.acknowledged_requests(reports, "http://h:1/submit", BusyTransport(), backoff=0.0).collect()
+    assert len({r.idempotency_key for r in sent}) == len(sent) == 20
+    with pytest.raises(Exception, match="failed after 2 attempts"):
+        delivery.acknowledged_requests(reports, "http://h:1/submit", DownTransport(), retries=1, backoff=0.0).collect()
+    batch = {(r.line_id, r.report) for r in feed.reading_report_batch(spark, sf0001).collect()}
+    assert {(r.line_id, r.body) for r in live.http_report_delivery(spark, sf0001).collect()} == batch
+
+
+def test_http_transport_keeps_its_connection_until_a_request_fails(monkeypatch):
+    opened = []
+
+    class Connection:
+        """A made-up connection whose third request is cut off."""
+
+        def __init__(self, host, port, timeout):
+            opened.append((host, port, timeout))
+
+        def request(self, method, path, body, headers):
+            self.count = getattr(self, "count", 0) + 1
+            if self.count == 3:
+                raise ConnectionResetError
+
+        def getresponse(self):
+            return Response(b"ok")
+
+        def close(self):
+            pass
+
+    class Response(io.BytesIO):
+        status = 200
+
+    monkeypatch.setattr(delivery.http.client, "HTTPConnection", Connection)
+    transport = delivery.HttpTransport(5.0).open()
+    for _ in range(4):
+        delivery.post_with_retries(transport, "http://h:81/submit", b"{}", {}, retries=1, backoff=0.0)
+    assert opened == [("h", 81, 5.0)] * 2
+
+
+def test_old_totals_are_removed(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(running, "SNAPSHOTS_KEPT", 2)
+    lines = spark.read.parquet(f"{sf0001}/reading_lines.parquet")
+    handler = RunningReportBatches(str(tmp_path / "state"), str(tmp_path / "reports"))
+    for epoch in (0, 1, 1, 2, 3):
+        handler(lines.where(F.col("line_id") % 4 == epoch), epoch)
+    assert {p.name for p in (tmp_path / "state").iterdir()} == {"epoch=2", "epoch=3"}
+    assert read_epochs(spark, str(tmp_path / "reports")).agg(F.max("n")).first()[0] == feed.parse_readings_valid(spark, sf0001).where("pm is not null").count()
+
+
 def test_live_entry_point_requires_four_arguments(capsys):
     with pytest.raises(SystemExit) as exc:
         jobs.main(["host", "9999", "dest"])
