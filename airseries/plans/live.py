@@ -154,8 +154,9 @@ class IngestBatches:
 
 
 def stream_latest_mean_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Always-current table of each city's reading count and mean PM2.5, rewritten every batch.
+    """Always-current table of each city's reading count and mean PM2.5, a new version every batch.
 
+    Readers take the latest complete version (``latest_version``), so they never meet a half-written one.
     A native streaming aggregation (state store, partial aggregation before the shuffle) in
     complete mode, with no watermark: late readings count when they arrive.
     """
@@ -166,9 +167,8 @@ def stream_latest_mean_by_city(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{work}/table"
 
     def rewrite(batch: DataFrame, epoch_id: int) -> None:
-        batch.select("name", "n", (F.col("__total") / F.col("n")).alias("mean_pm")).write.mode("overwrite").parquet(
-            table
-        )
+        means = batch.select("name", "n", (F.col("__total") / F.col("n")).alias("mean_pm"))
+        means.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
 
     query = (
         agg.writeStream.outputMode("complete")
@@ -178,7 +178,15 @@ def stream_latest_mean_by_city(spark: SparkSession, folder: str) -> DataFrame:
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("name STRING, n BIGINT, mean_pm DOUBLE").parquet(table)
+    return spark.read.schema("name STRING, n BIGINT, mean_pm DOUBLE").parquet(latest_version(spark, table))
+
+
+def latest_version(spark: SparkSession, table: str) -> str:
+    """The folder of the newest version of ``table`` that was written to its end."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    complete = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(pattern)
+    versions = [int(status.getPath().getParent().getName().split("=")[1]) for status in complete]
+    return f"{table}/version={max(versions)}"
 
 
 def shipped_line_marker_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -204,6 +204,18 @@ def test_old_totals_are_removed(spark, sf0001, tmp_path, monkeypatch):
     assert read_epochs(spark, str(tmp_path / "reports")).agg(F.max("n")).first()[0] == feed.parse_readings_valid(spark, sf0001).where("pm is not null").count()
 
 
+def test_readers_get_the_latest_complete_version(spark, tmp_path):
+    for version in (2, 9, 10):
+        spark.range(version).write.parquet(str(tmp_path / f"version={version}"))
+    (tmp_path / "version=11").mkdir()  # still being written
+    assert spark.read.parquet(live.latest_version(spark, str(tmp_path))).count() == 10
+
+
+def test_city_means_of_the_stream_equal_the_batch(spark, sf0001):
+    batch = {tuple(r) for r in feed.mean_lines_by_city(spark, sf0001).collect()}
+    assert {tuple(r) for r in live.stream_latest_mean_by_city(spark, sf0001).collect()} == batch
+
+
 def test_live_entry_point_requires_four_arguments(capsys):
     with pytest.raises(SystemExit) as exc:
         jobs.main(["host", "9999", "dest"])
