@@ -93,6 +93,40 @@ def test_near_copies_equal_pairwise_groups(spark):
     assert near_copies.near_groups(docs.where("false")).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    choose = random.Random(5)
+    word = lambda: "".join(choose.choice("abcdefgh") for _ in range(7))
+    template = [word() for _ in range(600)]
+    texts = []
+    for _ in range(60):  # pairs of pages at about 0.85, at about 0.7 to all others
+        common = [word() for _ in range(12)]
+        texts += [" ".join(template + common + [word() for _ in range(8)]) for _ in range(2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = near_copies.shingles(texts, near_copies.word_rarity(docs))
+    bands = near_copies.band_keys(sets)
+    everyone = range(len(texts))
+    alike = [(a, b) for a in everyone for b in everyone if a < b and near_copies.similarity(sets[a], sets[b]) >= 0.8]
+    assert alike == [(a, a + 1) for a in everyone[::2]]
+    candidates = [(a, b) for a, b in alike if (bands[a] == bands[b]).any()]
+    assert len(candidates) >= len(alike) - 1
+    got = {r.doc_id: r.group_id for r in near_copies.near_groups(docs).collect()}
+    assert got == least_linked(everyone, candidates)
+
+
+def test_bound_misses_no_similar_sets():
+    random_sets = np.random.default_rng(3)
+    names = np.sort(near_copies.mix(np.arange(1, 9001, dtype=np.uint64)))
+    weights = random_sets.gamma(2, 1, 9000)
+    sets = []
+    for _ in range(30):
+        own = np.flatnonzero(random_sets.random(9000) < random_sets.choice([0.5, 0.9, 0.99]))
+        sets.append((names[own], weights[own] * random_sets.choice([1, 2], len(own), p=[0.98, 0.02])))
+    for threshold in (0.5, 0.8):
+        near = np.array([[near_copies.similarity(a, b) >= threshold for b in sets[10:]] for a in sets[:10]])
+        bound = near_copies.may_be_similar(sets[:10], sets[10:], threshold)
+        assert near.any() and not (near & ~bound).any() and not bound.all()
+
+
 def test_samples_agree_as_often_as_sets_are_alike():
     random_sets = np.random.default_rng(0)
     names = near_copies.mix(np.arange(1, 2001, dtype=np.uint64))
