@@ -49,7 +49,8 @@ def repeated_runs(docs: DataFrame, min_chars: int = 150) -> DataFrame:
     "Earlier" means by ``doc_id``, then by line.  Returns ``doc_id``, ``text_hash`` and ``ranges``, an array
     of (from, to) line numbers from 0, blank lines counted.
     """
-    shared = durable(_repeated(_lines(docs), "name", "chars"))
+    # Rows equal in id and text have the same places, each of which counts once.
+    shared = durable(_repeated(_lines(docs), "name", "chars").distinct())
     # Character totals run over repeated lines only; a run can't reach over any other line.
     in_doc = Window.partitionBy("doc").orderBy("line")
     own = F.struct("line", "at")

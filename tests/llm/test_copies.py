@@ -71,6 +71,13 @@ def test_equal_rows_of_a_document_count_once(spark):
     assert sorted((r.doc_id or 0, r.text) for r in out) == [(0, "x" * 200), (1, rows[0][1]), (1, rows[0][1]), (2, "rest")]
 
 
+def test_equal_rows_of_a_document_do_not_break_runs_of_short_lines(spark):
+    run = "\n".join(f"line {i} " + "x" * 33 for i in range(10))
+    rows = [(1, run), (1, run), (2, run + "\nrest"), (3, "own\n" + run), (3, "own\n" + run)]
+    out = lines.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in out) == [(1, run), (1, run), (2, "rest"), (3, "own"), (3, "own")]
+
+
 def test_near_copies_equal_pairwise_groups(spark):
     choose = random.Random(2)
     word = lambda: "".join(choose.choice("abcdefgh") for _ in range(5))
