@@ -18,8 +18,9 @@ PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\b\d{3}[.-])\d{3}[ .-]\d{4}\b|\+\d{
 SOCIAL = r"\b\d{3}-\d{2}-\d{4}\b"
 ADDRESS = r"\b\d{1,3}(?:\.\d{1,3}){3}\b"
 DATE = r"\b(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})\b"
-CARD = r"\b\d(?:[ -]?\d){12,18}\b"
-FOUND = "|".join([EMAIL, ACCESS_KEY, SECRET, ADDRESS, DATE, SOCIAL, CARD, PHONE])
+DIGITS = r"\d(?:[ -]?\d){12,}+"  # may hold card numbers, next to other numbers
+CARDS = [rf"(?=(\b\d(?:[ -]?\d){{{n - 1}}}\b))" for n in range(19, 12, -1)]  # at every place, longest first
+BEFORE_CARDS = "|".join([EMAIL, ACCESS_KEY, SECRET, ADDRESS, DATE, SOCIAL])
 
 #: Dates from 1800 to 2199, a whole cycle of the calendar, are permuted among themselves.
 FIRST_DAY, DAYS = "1800-01-01", (27, 5411)
@@ -103,6 +104,23 @@ def check_digit(payload: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def personal_data(text: Column) -> Column:
+    """The pattern of all personal data in ``text``.
+
+    No pattern can tell a card number from other digits beside it, such as its expiry date.  So the pattern
+    names the text's own card numbers, which are those of 13 to 19 digits with a right check digit.
+    """
+    runs = F.regexp_extract_all(text, F.lit(DIGITS), F.lit(0))
+    numbers = F.flatten(F.transform(runs, lambda run: F.concat(*[F.regexp_extract_all(run, F.lit(card), F.lit(1)) for card in CARDS])))
+    digits = lambda number: F.regexp_replace(number, "[^0-9]", "")
+    right = lambda number: F.right(digits(number), F.lit(1)) == check_digit(F.substring(digits(number), F.lit(1), F.length(digits(number)) - 1))
+    size = lambda number: F.length(digits(number))
+    longest_first = lambda a, b: size(b) - size(a)
+    cards = F.array_sort(F.filter(F.array_distinct(numbers), right), longest_first)
+    named = F.concat(F.lit(rf"{BEFORE_CARDS}|\b(?={DIGITS})(?:"), F.array_join(cards, "|"), F.lit(rf")\b|{PHONE}"))
+    return F.when(F.size(cards) > 0, named).otherwise(F.lit(f"{BEFORE_CARDS}|{PHONE}"))
+
+
 def refill(layout: Column, digits: Column) -> Column:
     """``layout`` with its digits replaced, in order."""
     number = lambda at: F.length(F.regexp_replace(F.substring(layout, F.lit(1), at + 1), "[^0-9]", ""))
@@ -139,14 +157,15 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     e-mail addresses, phone and social security numbers, card numbers with a right check digit, IPv4
     addresses, dates, access keys and named passwords or tokens.  Each format is permuted within itself
     under ``key``, so equal values get equal pseudonyms in all documents, different values different ones,
-    and card numbers keep a right check digit.  Null and empty texts, and texts without such data, stay.
+    and card numbers keep a right check digit.  Other numbers may stand right beside card and phone numbers.  Null and empty texts, and texts without such data, stay.
 
     Adds ``n_replaced``, the number of strings found and changed, in place of any column of that name.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"]).alias("row"))
-    rows = rows.withColumn("found", F.regexp_extract_all("row.text", F.lit(FOUND), F.lit(0)))
+    rows = rows.withColumn("pattern", personal_data(F.col("row.text")))
+    rows = rows.withColumn("found", F.regexp_extract_all("row.text", F.col("pattern"), F.lit(0)))
     rows = rows.withColumn("new", F.transform("found", lambda found: pseudonym(found, key)))
-    between = F.split("row.text", FOUND, -1)
+    between = F.split("row.text", F.col("pattern"), -1)
     text = F.array_join(F.zip_with(between, "new", lambda text, new: F.concat(text, F.coalesce(new, F.lit("")))), "")
     changed = F.aggregate(F.zip_with("found", "new", lambda a, b: (a != b).cast("int")), F.lit(0), lambda sum, one: sum + one)
     rows = rows.select(
