@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airseries.llm.batches import by_bytes
 from airseries.llm.suffixes import Scratch, suffix_array
-from airseries.session import durable, ensure_on_executors
+from airseries.session import durable, ensure_on_executors, release_unused
 
 GRAM = 16  # bytes that anchor a string
 STEP = 128  # starts of strings that one excerpt covers at most
@@ -128,15 +128,17 @@ def find_repeats(texts: DataFrame, length: int, step: int = STEP) -> DataFrame:
         [("id", pa.binary()), ("at", pa.int64()), ("n", pa.int32()), ("reach", pa.int32()), ("core", pa.int64()), ("content", pa.binary()), ("several", pa.bool_())]
     )
     pieces = texts.select("id", "text", "several", "reach").mapInArrow(cut, CUT)
-    place = F.struct("id", "at")
+    place = F.xxhash64("id", "at")
     repeated = (F.min(place) != F.max(place)) | F.max("several")
     cores = pieces.groupBy("core").agg(repeated.alias("repeated")).where("repeated").select("core")
     live = durable(pieces.join(cores, "core"))
+    release_unused(texts.sparkSession)
     distinct = live.groupBy("core", "content").agg(F.min(F.struct("id", "at", "n", "reach")).alias("own"), repeated.alias("several"))
     crowds = distinct.groupBy("core").agg(F.count("*").alias("crowd"))
     distinct = distinct.join(crowds, "core").select("core", "content", "several", "own.*", "crowd")
     text = F.substring("text", (F.col("at") + 1).cast("int"), F.col("n") + length - 1)
     excerpts = durable(distinct.join(texts.select("id", "text"), "id").select("core", "content", "several", "n", "reach", "crowd", text.alias("text")))
+    release_unused(texts.sparkSession)
     size, crowd = excerpts.agg(F.sum(F.length("text")), F.max("crowd")).first()
     shards = max(texts.sparkSession.sparkContext.defaultParallelism, (size or 0) // SHARD_BYTES + 1)
     found = excerpts.where(F.col("crowd") <= CROWD).select("core", "content", "several", "n", "text").repartition(shards, "core").mapInArrow(sort, "content binary, first long, last long")
@@ -161,10 +163,10 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     ensure_on_executors(docs.sparkSession)
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    key = F.encode(F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string")), "utf-8")
+    key = F.encode(F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text"))), "utf-8")
     texts = docs.select(key.alias("id"), F.encode(text, "utf-8").alias("text"), F.lit(False).alias("several"), F.lit(None).cast("int").alias("reach"))
     found = find_repeats(texts.where(F.length("text") >= length), length)
-    spans = found.distinct().groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = durable(found.distinct()).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, BATCH_BYTES, ("bytes",)):
@@ -183,7 +185,9 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             columns = [batch.column("row"), pa.array(kept, pa.binary()), *[pa.array(c, pa.int64()) for c in zip(*counts)]]
             yield pa.RecordBatch.from_arrays(columns, ["row", *added])
 
+    release_unused(docs.sparkSession)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added]).alias("row")
-    rows = docs.select(row, key.alias("id"), F.encode(text, "utf-8").alias("bytes")).join(spans, "id", "left").select("row", "bytes", "spans")
+    data = F.encode(F.coalesce(F.col("row.text").cast("string"), F.lit("")), "utf-8").alias("bytes")
+    rows = docs.select(row, key.alias("id")).join(spans, "id", "left").select("row", data, "spans")
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(remove, f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long").select("row.*", *added)

@@ -89,7 +89,12 @@ class Queue:
         """The next records in order, about ``count``; none when the queue is empty."""
         while not len(self.front) and not len(self.late):
             if self.current >= 0 and self.pieces[self.current]:
-                self.front = self._read(self.pieces[self.current].pop(0))
+                pieces, taken, n = self.pieces[self.current], 0, 0
+                while taken < len(pieces) and n < count:
+                    n += pieces[taken][1] if isinstance(pieces[taken], tuple) else len(pieces[taken])
+                    taken += 1
+                self.front = np.concatenate([self._read(p) for p in pieces[:taken]])
+                del pieces[:taken]
                 continue
             self.current += 1
             if self.current == len(self.pieces):
@@ -177,9 +182,9 @@ def induce(text: np.ndarray, top: int | None, counts: np.ndarray, runs: np.ndarr
         n = int(late[0]) + 1 if len(late) else len(part)
         if n < len(part):
             queue.put_back(part[n:])
-            size = max(64, 2 * n)
+            size = max(512, 2 * n)
         else:
-            size = min(2 * size, RANGE)
+            size = min(4 * size, RANGE)
         part, seed, own, place = part[:n], seed[:n], own[:n], place[:n]
         shared = part["common"].copy()
         # Within a symbol, the first seed follows the last induced suffix; they share only the symbol's run.
@@ -217,18 +222,24 @@ def induce(text: np.ndarray, top: int | None, counts: np.ndarray, runs: np.ndarr
 
 def _gathered(parts, seeds: bool, scratch: Scratch) -> tuple[np.ndarray, np.ndarray]:
     """The ordered places and common prefixes, without those of the seeds if ``seeds`` is false."""
-    with tempfile.TemporaryFile(dir=scratch.folder.name) as at, tempfile.TemporaryFile(dir=scratch.folder.name) as common:
-        n = 0
-        for place, shared, seed in parts:
-            own = slice(None) if seeds else ~seed
-            place[own].astype(np.uint32).tofile(at)
-            shared[own].tofile(common)
-            n += len(place[own])
-        out = []
-        for file in (at, common):
-            file.flush()
-            out.append(np.memmap(file, np.uint32, mode="r", shape=n) if n else np.zeros(0, np.uint32))
-        return out[0], out[1]
+    held, sizes, files = ([], []), [0], None
+    for place, shared, seed in parts:
+        own = slice(None) if seeds else ~seed
+        held[0].append(place[own].astype(np.uint32))
+        held[1].append(shared[own])
+        sizes.append(sizes[-1] + len(held[1][-1]))
+        if sizes[-1] - sizes[0] > IN_MEMORY:
+            files = files or [tempfile.TemporaryFile(dir=scratch.folder.name) for _ in held]
+            for values, file in zip(held, files):
+                np.concatenate(values).tofile(file)
+                values.clear()
+            sizes[0] = sizes[-1]
+    if not files:
+        return tuple(np.concatenate([np.zeros(0, np.uint32), *values]) for values in held)
+    for values, file in zip(held, files):
+        np.concatenate([np.zeros(0, np.uint32), *values]).tofile(file)
+        file.flush()
+    return tuple(np.memmap(file, np.uint32, mode="r", shape=sizes[-1]) for file in files)
 
 
 def _leftmost_smaller(text: np.ndarray) -> np.ndarray:
