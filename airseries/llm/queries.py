@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airseries.llm import chat, contamination, embeddings, language, lines, near_copies, pseudonyms, quality, repeats, sentencepiece, tokens
+from airseries.llm import chat, contamination, embeddings, language, lines, near_copies, pseudonyms, quality, repeats, sentencepiece, tokens, whitening
 from airseries.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def documents_without_long_repeats(spark: SparkSession, folder: str) -> DataFram
     """What stays of every document when all strings of 400 bytes that occur elsewhere are removed: counts and a digest."""
     out = repeats.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
