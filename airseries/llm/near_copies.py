@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airseries.llm.batches import by_bytes
@@ -20,8 +19,6 @@ WORD_BUCKETS = 1 << 18
 BANDS, ROWS = 12, 4  # a pair of similarity 0.8 shares a band with probability 0.998
 BATCH_BYTES = 1 << 20
 DRAWS = 1 << 16
-BLOCK_TEXTS, BLOCK_CHARS = 256, 1 << 22  # about as many in each of the two blocks that a task compares
-COLUMNS = 4096
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -109,32 +106,6 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(common / (a[1].sum() + b[1].sum() - common))
 
 
-def may_be_similar(left: list[tuple[np.ndarray, np.ndarray]], right: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> np.ndarray:
-    """Which sets of ``left`` (rows) and ``right`` (columns) can reach a similarity of ``threshold``; none that does is missed.
-
-    The lesser of two weights is at most the root of their product, so a product of matrices bounds the common weight.
-    """
-    names = [np.concatenate([s for s, _ in sets]) for sets in (left, right)]
-    shared = np.intersect1d(*names)
-    entries = []
-    for sets, own in zip((left, right), names):
-        column = np.searchsorted(shared, own)
-        known = np.flatnonzero(np.append(shared, 0)[column] == own) if len(shared) else np.zeros(0, np.int64)
-        known = known[np.argsort(column[known], kind="stable")]
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
-        entries.append((column[known], owner[known], np.sqrt(np.concatenate([w for _, w in sets])[known])))
-    common = np.zeros((len(left), len(right)))
-    for start in range(0, len(shared), COLUMNS):
-        roots = []
-        for sets, (column, owner, root) in zip((left, right), entries):
-            part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
-            roots.append(np.zeros((len(sets), min(COLUMNS, len(shared) - start))))
-            roots[-1][owner[part], column[part] - start] = root[part]
-        common += roots[0] @ roots[1].T
-    total = np.add.outer([w.sum() for _, w in left], [w.sum() for _, w in right])
-    return common * (1 + threshold) >= total * threshold * (1 - 1e-9)
-
-
 def word_rarity(docs: DataFrame) -> np.ndarray:
     """``log(1 + documents / documents with the word)`` per bucket of hashed words, over all documents.
 
@@ -189,46 +160,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> D
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def _links_between_groups(members: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Links (``a``, ``b``) that join all groups with similar texts in a common bucket.
+def _rare_shingles(members: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
+    """The rarest shingles of each text, at which it must meet every similar one: ``id``, ``group``, ``bucket``, ``weight``, ``rest``.
 
-    ``members`` has ``id``, ``bucket``, ``group`` and ``chars``.  All texts of a bucket that are in different groups
-    are compared, block against block.  Blocks of the bucket's largest group only meet those of the others.
+    ``members`` has ``id`` and ``group``.  Shingles are put in order from rare to common among all members.  Similar texts
+    share at least ``threshold`` of each one's weight, so the first shingle they share comes while that much is left.
+    ``rest`` is what the text still has from that shingle on.
     """
-    groups = members.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
-    most = F.max(F.struct("n", "chars", "group"))
-    buckets = groups.groupBy("bucket").agg(most.alias("most"), F.sum("n").alias("n"), F.sum("chars").alias("chars")).where("n > most.n")
-    blocks = lambda n, chars: F.ceil(F.greatest(n / BLOCK_TEXTS, chars / BLOCK_CHARS)).cast("int")
-    buckets = buckets.select(
-        "bucket",
-        F.col("most.group").alias("largest"),
-        blocks(F.col("most.n"), F.col("most.chars")).alias("inner"),
-        blocks(F.col("n") - F.col("most.n"), F.col("chars") - F.col("most.chars")).alias("outer"),
-    )
-    # Blocks of the largest group count from 0 up, those of the others from -1 down.
-    inside, number = F.col("group") == F.col("largest"), F.xxhash64("id")
-    placed = members.join(buckets, "bucket").withColumn("block", F.when(inside, F.pmod(number, "inner")).otherwise(-1 - F.pmod(number, "outer")).cast("int"))
-    others = F.sequence(-F.col("outer"), F.when(inside, F.lit(-1)).otherwise(F.col("inner") - 1))
-    pair = F.explode(F.transform(others, lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j"))))
-    tasks = placed.select("id", "bucket", "group", "block", pair.alias("pair")).join(texts.toDF("id", "text"), "id")
-
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        i, j = frame.i.iloc[0], frame.j.iloc[0]
-        left, right = np.flatnonzero(frame.block == i), np.flatnonzero(frame.block == j)
-        ids, group = frame.id.to_numpy(), frame.group.to_numpy(copy=True)
-        found = []
-        if len(left) and len(right) and (group != group[0]).any():
-            sets = shingles(frame.text.tolist(), rarity.value)
-            near = may_be_similar([sets[x] for x in left], [sets[x] for x in right], threshold)
-            for x, y in np.argwhere(near & (group[left][:, None] != group[right])):
-                a, b = left[x], right[y]
-                if group[a] != group[b] and similarity(sets[a], sets[b]) >= threshold:
-                    found.append((ids[a], ids[b]))
-                    group[group == group[b]] = group[a]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    tasks = tasks.select("id", "bucket", "group", "block", "text", "pair.i", "pair.j")
-    return tasks.groupBy("bucket", "i", "j").applyInPandas(compare, "a long, b long")
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, BATCH_BYTES):
+            sets = shingles(batch.column("text").to_pylist(), rarity.value)
+            sizes = [len(names) for names, _ in sets]
+            total = np.repeat([weights.sum() for _, weights in sets], sizes)
+            own = [batch.column(c).take(pa.array(np.repeat(np.arange(len(sets)), sizes))) for c in ("id", "group")]
+            names, weights = (np.concatenate(part) for part in zip(*sets))
+            yield pa.RecordBatch.from_arrays([*own, pa.array(names.view(np.int64)), pa.array(weights), pa.array(total)], ["id", "group", "bucket", "own", "weight"])
+
+    rows = members.join(texts.toDF("id", "text"), "id").select("id", "group", "text")
+    rows = rows.mapInArrow(weigh, "id long, group long, bucket long, own double, weight double")
+    common = rows.groupBy("bucket").count().where("count > 1")
+    shared = rows.join(common, "bucket")
+    in_text = Window.partitionBy("id").orderBy(F.desc("count"), "bucket")
+    # What the text still has from here on: this shingle and all more common ones.
+    rest = F.sum("own").over(in_text) * (1 + 1e-9)
+    return shared.select("id", "group", "bucket", "weight", rest.alias("rest")).where(F.col("rest") >= threshold * F.col("weight"))
 
 
 def near_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -238,11 +194,10 @@ def near_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     five words, in lower case, weighted by occurrences and the rarity of their words.  Equal texts are
     compared once.  Null texts and texts without words are alone, and so are rows without an id.
 
-    Texts that share a band of samples are candidates, and all candidates that no other links join are compared.
-    First the most central text of each bucket, the one with the most candidates in all, is compared with the
-    others and steps aside.  In further rounds the most central ones of 2, 4, 8, ... parts of the bucket are
-    compared with those not yet in their groups.  This joins large groups by few comparisons.  When a round
-    finds no new link, the texts left in each bucket are compared with all those of other groups.
+    Texts that share a band of samples are candidates.  The most central text of each bucket, the one with the most
+    candidates in all, is compared with the others, which joins large groups by few comparisons.  Where a bucket still
+    holds several groups, its texts are compared with all those of other groups that share one of their rarest
+    shingles, as two similar texts must.  Texts that only share common passages never meet.
 
     Returns per row of ``docs``: ``doc_id``, ``group_id`` (the smallest id of its group) and ``kept``
     (``doc_id`` is that id).
@@ -263,25 +218,36 @@ def near_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     docs.join(central.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).write.parquet(folder)
     texts = spark.read.schema("doc_id long, text string").parquet(folder)
 
-    links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "node long, component long")
-    parts = 1
-    while True:
-        members = members.select("id", "bucket", "chars", "central").join(groups, F.col("id") == F.col("node"), "left")
-        members = durable(members.select("id", "bucket", "chars", "central", F.coalesce("component", "id").alias("group")))
-        part = F.pmod(F.xxhash64("id"), F.lit(parts))
-        leaders = members.groupBy("bucket", part.alias("part")).agg(F.max(F.struct("central", "id", "group")).alias("leader"))
-        met = members.join(leaders, "bucket")
-        pairs = met.where("group != leader.group").select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct()
-        found = durable(_verified(pairs, texts, rarity, threshold))
-        members = members.join(leaders.select("bucket", F.col("leader.id").alias("id")), ["bucket", "id"], "left_anti")
-        if found.isEmpty():
-            break
-        links = links.unionByName(found)
-        groups = durable(components(links))
-        parts *= 2
-        release_unused(spark)
-    found = durable(_links_between_groups(members, texts, rarity, threshold))
+
+    def with_groups(rows: DataFrame) -> DataFrame:
+        grouped = rows.join(groups, F.col("id") == F.col("node"), "left")
+        return durable(grouped.withColumn("group", F.coalesce("component", "id")).drop("node", "component"))
+
+    leader = F.max(F.struct("central", "id")).alias("leader")
+    pairs = members.join(members.groupBy("bucket").agg(leader), "bucket").where("id != leader.id")
+    links = durable(_verified(pairs.select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct(), texts, rarity, threshold))
+    groups = durable(components(links))
+    release_unused(spark)
+
+    members = with_groups(members)
+    mixed = members.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    left = members.join(mixed, "bucket", "left_semi").select("id", "group").distinct()
+    rare = durable(_rare_shingles(left, texts, rarity, threshold))
+    release_unused(spark)
+    # At the first shingle that two texts share, neither can have less left than they must have in common.
+    other = {c: f"other_{c}" for c in ("id", "group", "weight", "rest")}
+    enough = F.least("rest", "other_rest") * (1 + threshold) >= threshold * (F.col("weight") + F.col("other_weight")) * (1 - 1e-9)
+    near = (F.col("group") != F.col("other_group")) & enough
+    pair = [F.col("id").alias("a"), F.col("other_id").alias("b")]
+    # First with one text of each shingle's, so that large groups of similar texts become one before pairs are listed.
+    chosen = F.max(F.struct("weight", "id", "group", "rest")).alias("chosen")
+    leaders = rare.groupBy("bucket").agg(chosen).select("bucket", *[F.col(f"chosen.{c}").alias(o) for c, o in other.items()])
+    links = links.unionByName(durable(_verified(rare.join(leaders, "bucket").where(near).select(pair).distinct(), texts, rarity, threshold)))
+    groups = durable(components(links))
+    rare = with_groups(rare.drop("group"))
+    release_unused(spark)
+    pairs = rare.join(rare.withColumnsRenamed(other), "bucket").where(near & (F.col("id") < F.col("other_id"))).select(pair).distinct()
+    found = durable(_verified(pairs, texts, rarity, threshold))
     if not found.isEmpty():
         groups = durable(components(links.unionByName(found)))
     own = distinct.join(groups, F.col("id") == F.col("node"), "left").select("copy", F.coalesce("component", "id").alias("group_id"))

@@ -120,18 +120,30 @@ def test_near_copies_among_pages_of_one_template(spark):
     assert got == least_linked(everyone, candidates)
 
 
-def test_bound_misses_no_similar_sets():
-    random_sets = np.random.default_rng(3)
-    names = np.sort(near_copies.mix(np.arange(1, 9001, dtype=np.uint64)))
-    weights = random_sets.gamma(2, 1, 9000)
-    sets = []
-    for _ in range(30):
-        own = np.flatnonzero(random_sets.random(9000) < random_sets.choice([0.5, 0.9, 0.99]))
-        sets.append((names[own], weights[own] * random_sets.choice([1, 2], len(own), p=[0.98, 0.02])))
-    for threshold in (0.5, 0.8):
-        near = np.array([[near_copies.similarity(a, b) >= threshold for b in sets[10:]] for a in sets[:10]])
-        bound = near_copies.may_be_similar(sets[:10], sets[10:], threshold)
-        assert near.any() and not (near & ~bound).any() and not bound.all()
+def test_similar_texts_meet_at_a_rare_shingle(spark):
+    choose = random.Random(4)
+    word = lambda: f"w{choose.randrange(3000)}"
+    stem = [[word() for _ in range(200)] for _ in range(3)]
+    texts = []
+    for i in range(45):  # copies of three texts with more and more words changed, and pages of one template
+        words = list(stem[i % 3])
+        for _ in range(choose.randrange(8)):
+            words[choose.randrange(200)] = word()
+        texts.append(" ".join(words[: 200 - choose.randrange(25)]))
+    texts += [" ".join(stem[0][:140] + [word() for _ in range(60)]) for _ in range(20)]
+    rarity = spark.sparkContext.broadcast(np.ones(near_copies.WORD_BUCKETS))
+    sets = near_copies.shingles(texts, rarity.value)
+    ids = range(len(texts))
+    alike = {(i, j) for i in ids for j in ids if i < j and near_copies.similarity(sets[i], sets[j]) >= 0.8}
+    members = spark.createDataFrame([(i, i) for i in ids], "id long, group long")
+    rare = near_copies._rare_shingles(members, spark.createDataFrame(list(enumerate(texts)), "id long, text string"), rarity, 0.8).collect()
+    met = set()
+    for a in rare:
+        for b in rare:
+            if a.bucket == b.bucket and a.id < b.id and min(a.rest, b.rest) * 1.8 >= 0.8 * (a.weight + b.weight) * (1 - 1e-9):
+                met.add((a.id, b.id))
+    assert alike and alike <= met
+    assert not any(i >= 45 and j >= 45 for i, j in met)
 
 
 def test_samples_agree_as_often_as_sets_are_alike():
