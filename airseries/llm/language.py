@@ -91,11 +91,12 @@ def train(
     shares (at most ``buckets`` numbers each) reach the driver, not the texts.  A fifth of them sets the
     temperature, so that scores are probabilities, and the score below which a text is rejected: at most
     ``max_rejected`` of rightly recognised texts fall below it, and never one with a score above one half.
+    Without labelled texts that have letters, nothing is learned and every text is ``und``.
     """
     ensure_on_executors(docs.sparkSession)
     ids, shares, labels = _frequencies(labelled_sample(docs, label, "doc_id", sample), label, buckets)
     if not ids:
-        raise ValueError("no labelled text with letters to learn from")
+        return LanguageModel(["und"], np.zeros((buckets + 1, 1), np.float32), np.zeros(1, np.float32), 1.0, 0.0)
     languages, target = np.unique(labels, return_inverse=True)
     random = np.random.default_rng(7)
     order = random.permutation(len(ids))
@@ -159,7 +160,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
         for batch in by_bytes(batches, BATCH_BYTES):
             best, score, worded = shared.value.predict(batch.column("text").to_pylist())
             best = np.where(worded, best, len(names) - 1)
-            arrays = [*batch.columns[:-1], pa.array(names[best].tolist()), pa.array(np.where(worded, score, 0.0))]
+            arrays = [*batch.columns[:-1], pa.array(names[best].tolist()), pa.array(np.where(names[best] == "und", 0.0, score))]
             yield pa.RecordBatch.from_arrays(arrays, [*batch.schema.names[:-1], "lang_pred", "score"])
 
     schema = ", ".join([f"kept_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(kept)] + ["lang_pred string", "score double"])

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 END = 0  # stands after every text
+POINTS = 0x34000  # no letter has a higher code point
 
 
 @lru_cache(maxsize=1)
 def letters() -> tuple[np.ndarray, np.ndarray]:
     """Per code point: whether it is a letter, and its lower-case form (itself where that isn't one character)."""
-    points = range(0x20000)
+    points = range(POINTS)
     lower = np.array([ord(c) if len(c := chr(p).lower()) == 1 else p for p in points], dtype=np.uint32)
     return np.array([chr(p).isalpha() for p in points]), lower
 
@@ -23,7 +24,7 @@ def code_points(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """All texts' code points in one array, each text followed by ``END``, and the start of each text."""
     joined = "\0".join([(text or "").replace("\0", " ") for text in texts]) + "\0"
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    points = np.where(points < 0x20000, points, ord("?")).astype(np.uint32)
+    points = np.where(points < POINTS, points, ord("?")).astype(np.uint32)
     ends = np.flatnonzero(points == END)
     return points, np.concatenate([[0], ends[:-1] + 1])
 

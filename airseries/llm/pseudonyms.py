@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\w\p{L}\p{M}.%+-])[\w\p{L}\p{M}.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
 SECRET_NAME = r"(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 SECRET = r"\b" + SECRET_NAME + r"[A-Za-z0-9/+_-]{8,}"
@@ -22,6 +22,12 @@ DIGITS = r"\d(?:[ -]?\d){12,}+"  # may hold card numbers, next to other numbers
 CARDS = [rf"(?=(\b\d(?:[ -]?\d){{{n - 1}}}\b))" for n in range(19, 12, -1)]  # at every place, longest first
 BEFORE_CARDS = "|".join([EMAIL, ACCESS_KEY, SECRET, ADDRESS, DATE, SOCIAL])
 
+#: Digits, then small and capital letters: Latin, accented Latin, Greek and Cyrillic.
+ALPHABETS = [
+    "".join(map(chr, range(ord(first), ord(last) + 1)))
+    for first, last in ("09", "az", "AZ", "\u00df\u00f6", "\u00c0\u00d6", "\u00f8\u00ff", "\u00d8\u00de", "\u0100\u017f", "\u03b1\u03c9", "\u0391\u03a1", "\u0430\u044f", "\u0410\u042f")
+]
+
 #: Dates from 1800 to 2199, a whole cycle of the calendar, are permuted among themselves.
 FIRST_DAY, DAYS = "1800-01-01", (27, 5411)
 
@@ -30,8 +36,8 @@ def _digest(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *[p.cast("string") for p in parts]), 256)
 
 
-def permute_number(value: Column, low: Column, high: Column, key: str, use: str) -> Column:
-    """A keyed permutation of the numbers below ``low * high``: a Feistel network over quotient and remainder."""
+def permute_halves(a: Column, b: Column, low: Column, high: Column, key: str, use: str) -> Column:
+    """A keyed permutation of the pairs of numbers below ``high`` and ``low``: a Feistel network."""
 
     def turn(halves: Column, number: Column) -> Column:
         noise = lambda half: F.conv(F.substring(_digest(key, F.lit(use), low, high, number, half), 1, 15), 16, 10).cast("long")
@@ -39,21 +45,28 @@ def permute_number(value: Column, low: Column, high: Column, key: str, use: str)
         second = F.struct(halves.a.alias("a"), ((halves.b + noise(halves.a)) % low).alias("b"))
         return F.when(number % 2 == 0, first).otherwise(second)
 
-    start = F.struct(F.floor(value / low).cast("long").alias("a"), (value % low).cast("long").alias("b"))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turn, lambda halves: halves.a * low + halves.b)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), F.struct(a.cast("long").alias("a"), b.cast("long").alias("b")), turn)
+
+
+def permute_number(value: Column, low: Column, high: Column, key: str, use: str) -> Column:
+    """A keyed permutation of the numbers below ``low * high``, by quotient and remainder."""
+    halves = permute_halves(F.floor(value / low), value % low, low, high, key, use)
+    return halves.getField("a") * low + halves.getField("b")
 
 
 def permute_digits(digits: Column, key: str, use: str) -> Column:
-    """A keyed permutation of the strings of up to 18 digits, among those of the same length."""
+    """A keyed permutation of the strings of up to 36 digits, among those of the same length."""
     power = lambda n: F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
     half = F.floor(F.length(digits) / 2).cast("int")
-    new = permute_number(digits.cast("long"), power(half), power(F.length(digits) - half), key, use)
-    return F.lpad(new.cast("string"), F.length(digits), F.lit("0"))
+    rest = F.length(digits) - half
+    number = lambda text: F.coalesce(text.try_cast("long"), F.lit(0))
+    new = permute_halves(number(F.left(digits, rest)), number(F.right(digits, half)), power(half), power(rest), key, use)
+    shown = lambda part, size: F.lpad(new.getField(part).cast("string"), size, F.lit("0"))
+    return F.concat(shown("a", rest), shown("b", half))
 
 
 def permute_text(text: Column, key: str, use: str) -> Column:
-    """A keyed permutation of strings that keeps digits, small and capital letters, and all else, in their places."""
-    alphabets = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+    """A keyed permutation of strings that keeps digits, the letters of each of ``ALPHABETS``, and all else, in their places."""
 
     def shifted(half: Column, other: Column, number: Column) -> Column:
         noise = _digest(key, F.lit(use), number, other)
@@ -61,7 +74,7 @@ def permute_text(text: Column, key: str, use: str) -> Column:
         def one(letter: Column, at: Column) -> Column:
             step = F.conv(F.substring(noise, at % 32 * 2 + 1, F.lit(2)), 16, 10).cast("int")
             out = letter
-            for alphabet in alphabets:
+            for alphabet in ALPHABETS:
                 place = F.instr(F.lit(alphabet), letter)
                 out = F.when((place > 0) & (letter != ""), F.substring(F.lit(alphabet), (place - 1 + step) % len(alphabet) + 1, F.lit(1))).otherwise(out)
             return out

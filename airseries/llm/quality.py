@@ -98,7 +98,7 @@ def train(
 
     ``sample`` bounds the number of texts learned from, as many of either label as there are.  Only their
     feature ids reach the driver.  A quarter of them calibrates the scores, weighted so that either label
-    counts as often as in the whole table.
+    counts as often as in the whole table.  Without texts of both labels, every text scores the share of good labels.
     """
     ensure_on_executors(docs.sparkSession)
     labels = labels.select(F.col("doc_id").cast("long").alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
@@ -112,14 +112,15 @@ def train(
     chosen = F.broadcast(labelled_sample(labels, "label", "id", sample))  # bounded by the sample's size
     rows = docs.join(chosen, docs["doc_id"] == chosen["id"]).select("id", "label", docs["text"].cast("string").alias("text"))
     got = rows.mapInArrow(extract, "id long, label int, ids array<int>").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
-    if len(totals) < 2 or not len(got):
-        raise ValueError("texts of both labels are needed")
+    size = buckets + REPEATS
+    if len(totals) < 2 or len(set(got["label"].to_pylist())) < 2:
+        share = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 1)
+        return QualityModel(np.zeros(size), 0.0, 1.0, float(np.log(share / (1 - share))))
     features = got["ids"].to_pandas().to_list()
     good = got["label"].to_numpy() == 1
     order = np.random.default_rng(5).permutation(len(features))
     checked, learned = np.split(order, [len(order) // 4])
 
-    size = buckets + REPEATS
     count = lambda which: np.bincount(np.concatenate([features[i] for i in learned if good[i] == which] or [np.zeros(0, int)]), minlength=size) + 1.0
     ratio = np.log(count(True) / count(True).sum()) - np.log(count(False) / count(False).sum())
     weights, bias = fit_hinge([features[i] for i in learned], ratio, np.where(good[learned], 1.0, -1.0), penalty, epochs)

@@ -28,3 +28,20 @@ def test_texts_without_letters(spark, sf001):
     scores = quality.score_quality(odd, model).collect()
     assert len(scores) == 5 and all(0 <= r.score <= 1 for r in scores)
     assert quality.score_quality(odd.where("false"), model).count() == 0
+
+
+def test_tables_without_labelled_texts(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    got = language.identify(docs, language.train(docs)).collect()
+    assert [(r.lang_pred, r.score, r.rejected) for r in got] == [("und", 0.0, True)] * 2
+    assert language.identify(docs.where("false"), language.train(docs.where("false"))).count() == 0
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    assert {round(r.score, 3) for r in quality.score_quality(docs, quality.train(docs, labels)).collect()} == {0.75}
+    assert {r.score for r in quality.score_quality(docs, quality.train(docs, labels.where("false"))).collect()} == {0.5}
+
+
+def test_rare_scripts_have_letters(spark):
+    rare = "".join(map(chr, range(0x20000, 0x20020)))
+    docs = spark.createDataFrame([(i, t, lang) for i, (t, lang) in enumerate([(rare, "rare"), ("the words of it", "plain")] * 20)], "doc_id long, text string, lang string")
+    got = language.identify(docs, language.train(docs)).collect()
+    assert {r.lang_pred for r in got if r.doc_id % 2 == 0} == {"rare"}
