@@ -291,7 +291,11 @@ def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refin
     chosen = np.zeros((F, 3))
     chosen[ok] = params[idx[ok]]
     if refine_rounds and ok.any():
+        on_grid = chosen.copy()
         chosen[ok], best[ok] = refine(Y[:, ok], m, chosen[ok], best[ok], refine_step, refine_rounds)
+        # The search compares rounded errors; keep the grid's choice where the exact error isn't lower.
+        worse = ~(run(Y, m, chosen[:, None, :])[0][:, 0] < run(Y, m, on_grid[:, None, :])[0][:, 0])
+        chosen[worse] = on_grid[worse]
     sse, level, trend, season = run(Y, m, chosen[:, None, :])
     out = {
         "ok": ok & np.isfinite(sse[:, 0]),

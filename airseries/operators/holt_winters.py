@@ -52,11 +52,12 @@ def _fit_one(y: np.ndarray, positions: np.ndarray, period: int, params: np.ndarr
     if n < 2 * period:
         row["status"] = "too_short"
         return row
-    dense = np.full(n, np.nan)
-    dense[positions] = y
-    if len(positions) != n or len(np.unique(positions)) != n or not np.isfinite(dense).all():
+    # A position may be a time stamp by mistake; compare the counts before making room for all positions.
+    if len(positions) != n or len(np.unique(positions)) != n or not np.isfinite(y).all():
         row["status"] = "invalid_input"
         return row
+    dense = np.empty(n)
+    dense[positions] = y
     res = K.fit(dense[:, None], period, params, REFINE_ROUNDS if refine else 0)
     if not res["ok"][0]:
         row["status"] = "fit_failed"

@@ -13,7 +13,7 @@ hour of the reading time) and works in two levels:
    hot key are spread over as many tasks as it has buckets.
 
 Buckets must never decrease along the order: if row a precedes row b then bucket(a) <= bucket(b).
-Truncations of the leading order column (an hour of ``time``, a range of ``batch_id``) qualify.
+Truncations of the leading order column (an hour of ``time``) qualify, and so do ``equal_ranges``.
 Adaptive execution decides at run time whether the bucket table is small enough to broadcast; if it
 is not, the join falls back to a sort-merge join on ``(keys, bucket)``, whose partitioning the final
 window then reuses.
@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airseries.session import durable
+
 # Copies of one row generated per chunk when identical rows are collapsed.
 COPY_CHUNK = 4096
 
@@ -116,6 +118,16 @@ def running_totals(
     return out.drop(*bcols, "__orows", "__on", "__osum")
 
 
+def equal_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None) -> DataFrame:
+    """``df`` with a column ``range`` that cuts ``order`` into about equally large parts, as buckets for running totals.
+
+    Unlike an hour or a batch, such a bucket never holds most rows, unless these are equal in ``order``.  The result is
+    saved (see ``airseries.session.durable``), as the order might be cut elsewhere if it were computed again.
+    """
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return durable(df.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id()))
+
+
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which NULL keys meet; the key columns come from ``left``."""
     right = right.withColumnsRenamed({c: f"__right_{c}" for c in on})

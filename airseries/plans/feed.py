@@ -14,19 +14,13 @@ from pyspark.sql import functions as F
 from airseries.functions.parse import MEASURES, accepted_readings, decode_lines, rejected_lines
 from airseries.functions.report import report_json
 from airseries.operators import means
-from airseries.operators.running import running_mean
-from airseries.session import durable
+from airseries.operators.running import equal_ranges, running_mean
+from airseries.session import stored
 from airseries.sources import tables
 
-# Running figures over the feed are bucketed by an hour of arrival (3,600 one-second batches).
-BATCHES_PER_BUCKET = 3600
 FEED_ORDER = ["batch_id", "time", "line_id"]
 
 
-def feed_buckets():
-    return [F.floor(F.col("batch_id") / F.lit(BATCHES_PER_BUCKET))]
-
-
 def parse_readings_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Typed readings of every well-formed feed line: ``line_id, batch_id, time, name, measures, pm``."""
     lines = tables.reading_lines(spark, folder).select("line_id", "batch_id", "value")
@@ -34,9 +28,9 @@ def parse_readings_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_readings_rejected(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed lines that are not well-formed readings, unchanged, for the quarantine table."""
+    """Feed lines that are not well-formed readings, unchanged, stored as a quarantine table."""
     lines = tables.reading_lines(spark, folder).select("line_id", "batch_id", "value")
-    return rejected_lines(lines)
+    return spark.read.parquet(stored(rejected_lines(lines), "quarantine"))
 
 
 def batch_line_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +49,27 @@ def mean_lines_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return means.mean(parse_readings_valid(spark, folder), "pm", ["name"], "n", "mean_pm")
 
 
+READING = ["time", "name", "dewp", "humi", "pres", "temp", "pm"]
+
+
+def merge_into_archive(archive: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The archive with delivered readings added: each distinct reading once, with ``archived`` and ``deliveries``.
+
+    Two readings are the same if all seven values are, NULL being equal to NULL.  ``archived`` tells whether the archive
+    held the reading before, ``deliveries`` how many delivered ones carried it.  Merging the same deliveries again
+    adds no reading.
+    """
+    held = archive.select(*READING, F.lit(True).alias("archived"), F.lit(0).alias("deliveries"))
+    sent = delivered.select(*READING, F.lit(False).alias("archived"), F.lit(1).alias("deliveries"))
+    return held.unionByName(sent).groupBy(*READING).agg(F.max("archived").alias("archived"), F.sum("deliveries").alias("deliveries"))
+
+
+def archive_feed_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings archive brought up to date with the feed's accepted lines, stored as a new table."""
+    merged = merge_into_archive(tables.readings(spark, folder), parse_readings_valid(spark, folder))
+    return spark.read.parquet(stored(merged, "archive"))
+
+
 def feed_daily_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Mergeable partial means of the accepted feed readings: ``name, day, n, mean`` per city and day.
 
@@ -67,10 +82,12 @@ def feed_daily_partials(spark: SparkSession, folder: str) -> DataFrame:
 def feed_reports(readings: DataFrame, by_city: bool = False, offsets: DataFrame | None = None) -> DataFrame:
     """Running count and mean PM2.5 in feed order plus the JSON report of each accepted reading.
 
-    ``offsets`` (``[name,] _rows, n, total``) carries totals from earlier micro-batches.
+    ``offsets`` (``[name,] _rows, n, total``) carries totals from earlier micro-batches.  The readings are cut into
+    equally large ranges of the feed order, so a large micro-batch spreads over all tasks.
     """
     keys = ["name"] if by_city else []
-    out = running_mean(readings, "pm", FEED_ORDER, feed_buckets(), keys=keys, offsets=offsets)
+    ranged = equal_ranges(readings, FEED_ORDER)
+    out = running_mean(ranged, "pm", FEED_ORDER, [F.col("range")], keys=keys, offsets=offsets)
     return out.select(
         "line_id",
         "batch_id",
@@ -87,11 +104,8 @@ def feed_reports(readings: DataFrame, by_city: bool = False, offsets: DataFrame
 
 
 def reading_report_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Each accepted feed reading with the running mean PM2.5 over all cities and its JSON report.
-
-    The decoded readings are kept in the checkpoint folder, as the running mean reads them twice.
-    """
-    out = feed_reports(durable(parse_readings_valid(spark, folder)))
+    """Each accepted feed reading with the running mean PM2.5 over all cities and its JSON report."""
+    out = feed_reports(parse_readings_valid(spark, folder))
     return out.select("line_id", "batch_id", "time", "name", "pm", "n", "avg_pm", "report")
 
 
@@ -181,3 +195,10 @@ FEED_REPORTS_BY_CITY_SQL = _feed_report_sql("PARTITION BY name")
 READING_REPORT_BATCH_SQL = f"""
 SELECT line_id, batch_id, time, name, pm, n, avg_pm, report FROM ({FEED_REPORTS_SQL})
 """
+
+ARCHIVE_FEED_READINGS_SQL = f"""
+SELECT time, name, dewp, humi, pres, temp, pm, bool_or(archived) AS archived, CAST(sum(deliveries) AS BIGINT) AS deliveries
+FROM (SELECT time, name, dewp, humi, pres, temp, pm, TRUE AS archived, 0 AS deliveries FROM readings
+      UNION ALL SELECT time, name, dewp, humi, pres, temp, pm, FALSE, 1 FROM ({PARSE_READINGS_VALID_SQL}))
+GROUP BY ALL
+"""

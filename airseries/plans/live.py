@@ -5,9 +5,7 @@ input (``trigger(availableNow=True)``, the backfill form of the one-second live
 returns what its sink holds afterwards.  Checkpoints, state and outputs live in a fresh folder under
 the session's checkpoint folder, so every run starts clean and a rerun with the same folders resumes.
 
-Deliveries of the stream jobs are recorded with ``delivery.record_requests`` (the requests as the
-receiver would get them, written by Spark), and ``http_report_delivery`` posts through a dry run unless
-given another transport.  Live deployments send with an ``HttpTransport`` (see ``airseries.streaming.jobs``).
+Reports are posted through the retry loop with a dry-run transport.  Live deployments send with an ``HttpTransport`` (see ``airseries.streaming.jobs``).
 """
 
 from __future__ import annotations
@@ -17,12 +15,13 @@ from pyspark.sql import functions as F
 
 from airseries.functions.parse import accepted_readings, rejected_lines
 from airseries.plans.feed import FEED_REPORTS_BY_CITY_SQL, FEED_REPORTS_SQL, feed_reports, parse_readings_valid
-from airseries.session import durable, ensure_on_executors, new_work_dir
+from airseries.session import ensure_on_executors, new_work_dir
 from airseries.streaming import delivery
+from airseries.streaming.landing import LandedLines, landed_lines
 from airseries.streaming.running import RunningReportBatches, read_epochs
 from airseries.streaming.sources import feed_table_stream
 
-# Destination used when a job records deliveries instead of sending them.
+# Destination of deliveries that are only tried out.
 RECORDED_HOST = "localhost"
 RECORDED_PORT = 8080
 
@@ -37,41 +36,42 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, trigger: dict | None
     query.awaitTermination()
 
 
-def _reports_job(spark: SparkSession, folder: str, keys, deliver_to_folder: bool, text: bool = False):
+def _reports_job(spark: SparkSession, folder: str, keys, deliver: bool, text: bool = False):
     work = new_work_dir(spark, "live-report")
     handler = RunningReportBatches(
         f"{work}/state",
         f"{work}/reports",
         keys=keys,
-        url=delivery.submit_url(RECORDED_HOST, RECORDED_PORT) if deliver_to_folder else None,
+        url=delivery.submit_url(RECORDED_HOST, RECORDED_PORT) if deliver else None,
+        transport=delivery.DryRunTransport(),
         text_dir=f"{work}/jsonl" if text else None,
-        record_dir=f"{work}/requests" if deliver_to_folder else None,
+        quarantine_dir=f"{work}/quarantine" if deliver else None,
     )
     run_to_end(feed_table_stream(spark, folder), handler, f"{work}/checkpoint")
     return work
 
 
 def live_reading_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The live job over the feed stream: running mean over all cities, report, delivery."""
-    work = _reports_job(spark, folder, (), deliver_to_folder=True)
+    """The live job over the feed stream: running mean over all cities, report, delivery; rejected lines are kept apart."""
+    work = _reports_job(spark, folder, (), deliver=True)
     return read_epochs(spark, f"{work}/reports").select(*REPORT_COLUMNS)
 
 
 def live_reading_report_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """The live job with each city's own running mean, state kept per city across batches."""
-    work = _reports_job(spark, folder, ("name",), deliver_to_folder=True)
+    work = _reports_job(spark, folder, ("name",), deliver=True)
     return read_epochs(spark, f"{work}/reports").select(*REPORT_COLUMNS)
 
 
 def stream_running_mean_global(spark: SparkSession, folder: str) -> DataFrame:
     """Running count, sum and mean PM2.5 over all cities, carried across micro-batches."""
-    work = _reports_job(spark, folder, (), deliver_to_folder=False)
+    work = _reports_job(spark, folder, (), deliver=False)
     return read_epochs(spark, f"{work}/reports").select("line_id", "batch_id", "n", "total", "avg_pm")
 
 
 def stream_running_mean_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Running count, sum and mean PM2.5 per city, carried across micro-batches."""
-    work = _reports_job(spark, folder, ("name",), deliver_to_folder=False)
+    work = _reports_job(spark, folder, ("name",), deliver=False)
     return read_epochs(spark, f"{work}/reports").select("line_id", "batch_id", "name", "n", "total", "avg_pm")
 
 
@@ -86,7 +86,7 @@ def reports_to_folder(spark: SparkSession, folder: str) -> DataFrame:
     join on per-text counts, which splits a very common text across tasks like any other skewed
     join key. Only texts whose counts differ are paired row by row.
     """
-    work = _reports_job(spark, folder, (), deliver_to_folder=False, text=True)
+    work = _reports_job(spark, folder, (), deliver=False, text=True)
     lines = spark.read.option("lineSep", "\n").text(f"{work}/jsonl").select(F.col("value").alias("report"))
     produced = read_epochs(spark, f"{work}/reports").select("line_id", "report")
     return pair_report_lines(lines, produced)
@@ -189,6 +189,13 @@ def latest_version(spark: SparkSession, table: str) -> str:
     return f"{table}/version={max(versions)}"
 
 
+def land_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the feed stream in a durable table, numbered in order of arrival, before anything parses it."""
+    work = new_work_dir(spark, "landing")
+    run_to_end(feed_table_stream(spark, folder), LandedLines(f"{work}/lines", ["batch_id", "line_id"]), f"{work}/checkpoint")
+    return landed_lines(spark, f"{work}/lines")
+
+
 def shipped_line_marker_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every received line paired with the count 1; one marker ``a`` written per line."""
     work = new_work_dir(spark, "markers")
@@ -246,7 +253,7 @@ def http_report_delivery(
     between reports.  Without a ``transport`` this is a dry run in which every request is accepted.
     """
     work = new_work_dir(spark, "delivery")
-    reports = feed_reports(durable(parse_readings_valid(spark, folder))).withColumn(
+    reports = feed_reports(parse_readings_valid(spark, folder)).withColumn(
         "idempotency_key", F.concat_ws("-", F.lit("report"), F.col("line_id").cast("string"))
     )
     transport = transport or delivery.DryRunTransport()
@@ -269,3 +276,6 @@ SELECT line_id, 'report-' || CAST(line_id AS VARCHAR) AS idempotency_key,
        'application/json; charset=utf-8' AS content_type, report AS body
 FROM ({FEED_REPORTS_SQL})
 """
+LAND_FEED_LINES_SQL = """
+SELECT row_number() OVER (ORDER BY batch_id, line_id) - 1 AS receipt_no, batch_id, value FROM reading_lines
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airseries import session
 from airseries.operators import means
 from airseries.sources import tables
 
@@ -29,10 +30,10 @@ def merge_means_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_daily_partials(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored per-city, per-day partials with the archive's daily partials folded in by (name, day)."""
+    """Per-city, per-day partials with the archive's daily partials folded in by (name, day), stored as a new table."""
     stored = tables.mean_partials(spark, folder)
     fresh = means.daily_partials(tables.readings(spark, folder))
-    return means.upsert_partials(stored, fresh)
+    return spark.read.parquet(session.stored(means.upsert_partials(stored, fresh), "partials"))
 
 
 def _merge_sql(keys: str) -> str:

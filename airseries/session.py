@@ -90,6 +90,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str, partition: str | None = None) -> str:
+    """Write ``df`` as a new Parquet table under the checkpoint root, by ``partition`` if given; returns its folder."""
+    path = new_work_dir(df.sparkSession, purpose)
+    writer = df.write.partitionBy(partition) if partition else df.write
+    writer.parquet(path)
+    return path
+
+
 _SHIPPED: set[str] = set()
 
 
