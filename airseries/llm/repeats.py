@@ -14,14 +14,14 @@ from airseries.llm.batches import by_bytes
 from airseries.llm.suffixes import Scratch, suffix_array
 from airseries.session import durable, ensure_on_executors, release_unused
 
-GRAM = 16  # bytes that anchor a string
+GRAM = 16  # bytes that anchor a string, two machine words
 STEP = 128  # starts of strings that one excerpt covers at most
 CROWD = 4096  # excerpts with a common core that are sorted together; more are cut finer
 SHARD_BYTES = 1 << 22
 BATCH_BYTES = 1 << 20
 SEGMENT = 1 << 22
 PLACE_BITS = np.uint64(24)
-CUT = "id binary, at long, n int, reach int, core long, content binary, several boolean"
+CUT = "id binary, core long, at long, n int, reach int, content binary, several boolean"
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -29,12 +29,14 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
 
     Equal strings have their anchor at the same distance, wherever they stand.
     """
-    mixed = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    width = 1
-    while width < GRAM:
-        mixed = (mixed[:-width] ^ (mixed[:-width] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + mixed[width:]
-        width *= 2
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    # The eight bytes from every place on, as one number each.
+    eight = np.ndarray(len(data) - 7, np.dtype("<u8"), data, strides=(1,)).copy()
+    mixed = eight[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(32)
+    mixed += eight[8:]
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= np.uint64(0x94D049BB133111EB)
     least = (mixed >> PLACE_BITS << PLACE_BITS) | np.arange(len(mixed), dtype=np.uint64)
     window, width = length - GRAM + 1, 1
     while 2 * width <= window:
@@ -45,8 +47,8 @@ def anchors(data: np.ndarray, length: int) -> np.ndarray:
     return (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
 
 
-def cut_excerpts(data: bytes, reach: int | None, length: int, step: int) -> Iterator[tuple]:
-    """Cut the starts of all strings of ``length`` bytes into excerpts: ``at``, ``n`` starts, ``reach``, ``core``, ``content``.
+def cut_excerpts(data: bytes, reach: int | None, length: int, step: int, whole: bool = True) -> Iterator[tuple]:
+    """Cut the starts of all strings of ``length`` bytes into excerpts: ``core``, ``at`` and, if ``whole``, ``n`` starts, ``reach``, ``content``.
 
     ``reach`` is the distance of the first start from its anchor.  Starts are cut where that distance passes a multiple
     of ``step``, so equal strings are in excerpts with an equal core: the bytes that all starts there have in common.
@@ -61,8 +63,8 @@ def cut_excerpts(data: bytes, reach: int | None, length: int, step: int) -> Iter
         sizes = np.diff(np.append(first, len(starts)))
         cores = begin + anchor[first] - cell[first] * step
         for at, n, far, core in zip((begin + first).tolist(), sizes.tolist(), distance[first].tolist(), cores.tolist()):
-            name = xxhash.xxh3_64_intdigest(view[core : core + length - step + 1])
-            yield at, n, far, name - (1 << 63), xxhash.xxh3_128_digest(view[at : at + n + length - 1])
+            name = xxhash.xxh3_64_intdigest(view[core : core + length - step + 1]) - (1 << 63)
+            yield (name, at, n, far, xxhash.xxh3_128_digest(view[at : at + n + length - 1])) if whole else (name, at)
 
 
 def repeated_starts(texts: list[bytes], starts: np.ndarray, several: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
@@ -107,13 +109,26 @@ def find_repeats(texts: DataFrame, length: int, step: int = STEP) -> DataFrame:
     again, with fewer starts and longer cores, until few are left or all are equal.
     """
 
+    def cores_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, BATCH_BYTES):
+            cores, places, several = [], [], []
+            for row in batch.to_pylist():
+                own = list(cut_excerpts(row["text"], row["reach"], length, step, whole=False))
+                if own:
+                    core, at = np.array(own, np.int64).T
+                    cores.append(core)
+                    places.append(at + np.int64(xxhash.xxh3_64_intdigest(row["id"]) >> 1))
+                    several.append(np.full(len(own), row["several"]))
+            if cores:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (cores, places, several)], ["core", "place", "several"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, BATCH_BYTES):
             rows = []
             for row in batch.to_pylist():
                 rows += [(row["id"], *piece, row["several"]) for piece in cut_excerpts(row["text"], row["reach"], length, step)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["id", "at", "n", "reach", "core", "content", "several"]).cast(schema)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
@@ -124,16 +139,14 @@ def find_repeats(texts: DataFrame, length: int, step: int = STEP) -> DataFrame:
                 owner, first, last = zip(*found)
                 yield pa.RecordBatch.from_arrays([pa.array([contents[i] for i in owner], pa.binary()), pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["content", "first", "last"])
 
-    schema = pa.schema(
-        [("id", pa.binary()), ("at", pa.int64()), ("n", pa.int32()), ("reach", pa.int32()), ("core", pa.int64()), ("content", pa.binary()), ("several", pa.bool_())]
-    )
-    pieces = texts.select("id", "text", "several", "reach").mapInArrow(cut, CUT)
-    place = F.xxhash64("id", "at")
-    repeated = (F.min(place) != F.max(place)) | F.max("several")
-    cores = pieces.groupBy("core").agg(repeated.alias("repeated")).where("repeated").select("core")
-    live = durable(pieces.join(cores, "core"))
+    kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()]
+    schema = pa.schema(list(zip(["id", "core", "at", "n", "reach", "content", "several"], kinds)))
+    texts = texts.select("id", "text", "several", "reach")
+    repeated = lambda place: (F.min(place) != F.max(place)) | F.max("several")
+    cores = texts.mapInArrow(cores_of, "core long, place long, several boolean").groupBy("core").agg(repeated("place").alias("repeated"))
+    live = durable(texts.mapInArrow(cut, CUT).join(cores.where("repeated").select("core"), "core"))
     release_unused(texts.sparkSession)
-    distinct = live.groupBy("core", "content").agg(F.min(F.struct("id", "at", "n", "reach")).alias("own"), repeated.alias("several"))
+    distinct = live.groupBy("core", "content").agg(F.min(F.struct("id", "at", "n", "reach")).alias("own"), repeated(F.xxhash64("id", "at")).alias("several"))
     crowds = distinct.groupBy("core").agg(F.count("*").alias("crowd"))
     distinct = distinct.join(crowds, "core").select("core", "content", "several", "own.*", "crowd")
     text = F.substring("text", (F.col("at") + 1).cast("int"), F.col("n") + length - 1)

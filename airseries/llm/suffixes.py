@@ -58,7 +58,7 @@ class Queue:
             own = place[start]
             if own == self.current and not self.single[own]:
                 late = np.concatenate([self.late, records[start:end]])
-                self.late = late[np.argsort(late["key"], kind="stable")]
+                self.late = late[np.argsort(late["key"])]
             else:
                 self.pieces[own].append(records[start:end])
                 self.held += end - start
@@ -102,12 +102,12 @@ class Queue:
             if not self.single[self.current] and self.pieces[self.current]:
                 joined = np.concatenate([self._read(p) for p in self.pieces[self.current]])
                 self.pieces[self.current] = []
-                self.front = joined[np.argsort(joined["key"], kind="stable")]
+                self.front = joined[np.argsort(joined["key"])]
         part, self.front = self.front[:count], self.front[count:]
         if len(self.late):
             until = len(self.late) if not len(self.front) else np.searchsorted(self.late["key"], self.front["key"][0])
             part = np.concatenate([part, self.late[:until]])
-            part = part[np.argsort(part["key"], kind="stable")]
+            part = part[np.argsort(part["key"])]
             self.late = self.late[until:]
         return part
 
@@ -273,7 +273,7 @@ def _names(text: np.ndarray, at: np.ndarray, alphabet: int) -> tuple[np.ndarray,
             ends = offset + k == length[active] - 1
             digit = np.where(inside, symbol * np.uint64(2) - np.uint64(1) + ends.astype(np.uint64), 0)
             word = word << np.uint64(bits) | digit.astype(np.uint64)
-        order = np.lexsort((word, name[active])) if offset else np.argsort(word, kind="stable")
+        order = np.lexsort((word, name[active])) if offset else np.argsort(word)
         group, word = name[active][order], word[order]
         new = np.concatenate([[True], group[1:] != group[:-1]])
         changed = new | np.concatenate([[True], word[1:] != word[:-1]])
@@ -309,11 +309,11 @@ def _sorted_in_memory(text: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarr
     rank = np.empty(n, np.int64)
     rank[order] = first
     while True:
-        ranks.append(rank)
+        ranks.append(rank.astype(np.int32))
         if width >= most:
             break
         following = np.minimum(tied + width, n - 1)
-        by = np.lexsort((rank[following], rank[tied]))
+        by = np.argsort(rank[tied] << 32 | rank[following])
         group, then = rank[tied][by], rank[following][by]
         new = np.concatenate([[True], group[1:] != group[:-1]])
         changed = new | np.concatenate([[True], then[1:] != then[:-1]])
