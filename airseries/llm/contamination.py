@@ -17,6 +17,7 @@ Q = 8  # characters in a q-gram
 BATCH_BYTES = 1 << 20
 BLOCK_CHARS = 8 << 20  # passages searched for in one pass over the corpus
 SLOT_BITS = 22
+HITS = 1 << 20  # shared q-grams listed at once
 ALIGNED_AT_ONCE = 256
 
 
@@ -72,6 +73,14 @@ class PassageIndex:
         present[slots(grams)] = True
         return cls(np.array(items), texts, edits, total - edits * Q, grams[order], owner, place, present, max(map(len, texts)))
 
+    def _bands(self, at: np.ndarray, left: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bands of the text's q-grams ``at`` that have ``hits`` in the index from ``left`` on, and their counts."""
+        entry = np.repeat(left - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+        owner = self.owner[entry]
+        diagonal = np.repeat(at, hits) - self.place[entry] + self.longest
+        half = diagonal // (self.edits[owner] + 1)
+        return np.unique(np.concatenate([owner << 40 | half, owner << 40 | half + 1]), return_counts=True)
+
     def candidates(self, text: str) -> list[tuple[int, int]]:
         """(passage, start) of text regions that share enough q-grams with a passage.
 
@@ -83,11 +92,12 @@ class PassageIndex:
         at = np.flatnonzero(self.present[slots(grams)])
         left = np.searchsorted(self.grams, grams[at], "left")
         hits = np.searchsorted(self.grams, grams[at], "right") - left
-        entry = np.repeat(left - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
-        owner = self.owner[entry]
-        diagonal = np.repeat(at, hits) - self.place[entry] + self.longest
-        half = diagonal // (self.edits[owner] + 1)
-        band, count = np.unique(np.concatenate([owner << 40 | half, owner << 40 | half + 1]), return_counts=True)
+        # Long separator lines in text and passage have very many hits, so they are counted a part at a time.
+        ends = np.cumsum(hits)
+        cuts = np.unique(np.searchsorted(ends, np.arange(HITS, ends[-1] if len(ends) else 0, HITS)))
+        counted = [self._bands(at[part], left[part], hits[part]) for part in map(slice, [0, *cuts], [*cuts, len(at)])]
+        band, which = np.unique(np.concatenate([bands for bands, _ in counted]), return_inverse=True)
+        count = np.bincount(which, np.concatenate([n for _, n in counted]), len(band))
         owner, half = band >> 40, band & (1 << 40) - 1
         enough = count >= self.needed[owner]
         start = (half - 1) * (self.edits[owner] + 1) - self.longest
