@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from airseries.functions.parse import accepted_readings, rejected_lines
 from airseries.plans.feed import FEED_REPORTS_BY_CITY_SQL, FEED_REPORTS_SQL, feed_reports, parse_readings_valid
 from airseries.session import ensure_on_executors, new_work_dir
+from airseries.sources import tables
 from airseries.streaming import delivery
 from airseries.streaming.landing import LandedLines, landed_lines
 from airseries.streaming.running import RunningReportBatches, read_epochs
-from airseries.streaming.sources import feed_table_stream
+from airseries.streaming.sources import archive_text, feed_table_stream, text_stream
 
 # Destination of deliveries that are only tried out.
 RECORDED_HOST = "localhost"
@@ -196,6 +197,20 @@ def land_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landed_lines(spark, f"{work}/lines")
 
 
+def store_as_text(spark: SparkSession, folder: str) -> str:
+    """Write the stored feed's lines to text files, as a sensor gateway would; returns their folder."""
+    path = new_work_dir(spark, "feed-text")
+    tables.reading_lines(spark, folder).select("value").write.option("lineSep", "\n").text(path)
+    return path
+
+
+def text_stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the feed's text files, streamed a file at a time into a folder of text."""
+    work = new_work_dir(spark, "text-stream")
+    archive_text(text_stream(spark, store_as_text(spark, folder)), f"{work}/lines", f"{work}/checkpoint")
+    return spark.read.option("lineSep", "\n").text(f"{work}/lines")
+
+
 def shipped_line_marker_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every received line paired with the count 1; one marker ``a`` written per line."""
     work = new_work_dir(spark, "markers")
@@ -268,6 +283,7 @@ SELECT line_id, batch_id, time, name, pm, n, avg_pm, report FROM ({FEED_REPORTS_
 """
 STREAM_RUNNING_MEAN_GLOBAL_SQL = f"SELECT line_id, batch_id, n, total, avg_pm FROM ({FEED_REPORTS_SQL})"
 STREAM_RUNNING_MEAN_BY_CITY_SQL = f"SELECT line_id, batch_id, name, n, total, avg_pm FROM ({FEED_REPORTS_BY_CITY_SQL})"
+TEXT_STREAM_LINES_SQL = "SELECT value FROM reading_lines"
 SHIPPED_LINE_MARKER_STREAM_SQL = "SELECT line_id, value AS line, 1 AS n FROM reading_lines"
 REPORTS_TO_FOLDER_SQL = f"SELECT line_id, report FROM ({FEED_REPORTS_SQL})"
 HTTP_REPORT_DELIVERY_SQL = f"""

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from support import assert_same, duck
 
 from airseries.operators import running
+from airseries.operators.arima_auto import arima_auto_fit
+from airseries.operators.holt_winters import holt_winters_fit
 from airseries.operators.outages import fill_outages
 from airseries.operators.season import season_periods
 from airseries.plans import compare, csv, feed, live, series
@@ -178,3 +180,14 @@ def test_ranges_of_one_large_batch_are_equally_large(spark):
     rows = spark.range(20000).select(F.lit(7).alias("batch_id"), F.col("id").alias("line_id"))
     sizes = [r["count"] for r in running.equal_ranges(rows, ["batch_id", "line_id"], 8).groupBy("range").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 2 * 20000 / 8
+
+
+def test_text_stream_keeps_every_line(spark, sf0001):
+    assert_same(live.text_stream_lines(spark, sf0001), duck(sf0001, live.TEXT_STREAM_LINES_SQL))
+
+
+def test_positions_that_are_time_stamps_fail_alone(spark):
+    rows = [("good", i, float(i % 4)) for i in range(60)] + [("bad", i, 1.0) for i in range(60)] + [("bad", 1_700_000_000_000, 1.0)]
+    points = spark.createDataFrame(rows, "series string, idx long, y double")
+    for fit in (lambda: holt_winters_fit(points, "series", 4), lambda: arima_auto_fit(points, "series", 1, 1, 1)):
+        assert {r.series: r.status for r in fit().collect()} == {"good": "ok", "bad": "invalid_input"}
