@@ -165,9 +165,11 @@ SCREEN_ABS = 1e-4
 WIDE_BAND = 512
 
 
-def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool):
+def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool, tie: float = 0.0):
     """Index of the exact-minimum candidate per column, ties to the earliest candidate.
 
+    Errors up to ``tie`` above the least, absolute or relative, count as ties where every candidate is scored exactly.
+
     Returns ``(best_index (F,), best_sse (F,))``; ``best_index`` is -1 where no error is finite.
     """
     Y = np.asarray(Y, dtype=np.float64)
@@ -179,7 +181,8 @@ def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool):
         sse = np.where(np.isfinite(sse), sse, np.inf)
         for f in range(F):
             if np.isfinite(sse[f]).any() and np.min(sse[f]) < np.inf:
-                idx[f] = int(np.argmin(sse[f]))
+                least = np.min(sse[f])
+                idx[f] = int(np.argmax(sse[f] <= least + tie * max(1.0, least)))
                 best[f] = sse[f, idx[f]]
         return idx, best
     approx = screen(Y, m, params)
@@ -277,7 +280,7 @@ def refine(Y: np.ndarray, m: int, start: np.ndarray, start_sse: np.ndarray, step
     return cur, np.where(improved, cur_sse, start_sse)
 
 
-def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refine_step: float = 0.025):
+def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refine_step: float = 0.025, tie: float = 0.0):
     """Fit each column of ``Y`` (``(T, F)``, no missing values, ``T >= 2m``).
 
     Returns a dict of arrays over columns: ``ok`` (a finite fit exists), ``alpha``, ``beta``, ``gamma``,
@@ -286,7 +289,7 @@ def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refin
     Y = np.asarray(Y, dtype=np.float64)
     F = Y.shape[1]
     use_screen = params.shape[0] > 64
-    idx, best = best_on_grid(Y, m, params, use_screen)
+    idx, best = best_on_grid(Y, m, params, use_screen, tie)
     ok = idx >= 0
     chosen = np.zeros((F, 3))
     chosen[ok] = params[idx[ok]]

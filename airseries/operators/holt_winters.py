@@ -46,7 +46,7 @@ def fit_partitions(spark) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism * 4)
 
 
-def _fit_one(y: np.ndarray, positions: np.ndarray, period: int, params: np.ndarray, refine: bool) -> dict:
+def _fit_one(y: np.ndarray, positions: np.ndarray, period: int, params: np.ndarray, refine: bool, tie: float = 0.0) -> dict:
     n = int(positions.max()) + 1 if len(positions) else 0
     row = {"n_points": n, "status": "ok"}
     if n < 2 * period:
@@ -58,7 +58,7 @@ def _fit_one(y: np.ndarray, positions: np.ndarray, period: int, params: np.ndarr
         return row
     dense = np.empty(n)
     dense[positions] = y
-    res = K.fit(dense[:, None], period, params, REFINE_ROUNDS if refine else 0)
+    res = K.fit(dense[:, None], period, params, REFINE_ROUNDS if refine else 0, tie=tie)
     if not res["ok"][0]:
         row["status"] = "fit_failed"
         return row
@@ -82,12 +82,13 @@ def holt_winters_fit(
     refine: bool = True,
     value: str = "y",
     index: str = "idx",
+    tie: float = 0.0,
 ) -> DataFrame:
     """One fitted model per series of ``series`` (``key, idx, y``).
 
     The chosen parameters minimise the training error over ``grid_values`` for each parameter (ties
     to the smallest alpha, then beta, then gamma); with ``refine`` a local search may lower the error
-    further.  A single-point grid fits at fixed parameters.
+    further.  A single-point grid fits at fixed parameters.  On a small grid, errors within ``tie`` count as equal.
     """
     params = K.grid(grid_values)
     key_type = series.schema[key].dataType.simpleString()
@@ -97,7 +98,7 @@ def holt_winters_fit(
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         y = pdf[value].to_numpy(dtype=np.float64, na_value=np.nan)
         pos = pdf[index].to_numpy(dtype=np.int64)
-        row = _fit_one(y, pos, period, params, refine)
+        row = _fit_one(y, pos, period, params, refine, tie)
         out = {c: [row.get(c)] for c in columns}
         out[key] = [pdf[key].iloc[0]]
         return pd.DataFrame(out)[[key, *columns]]

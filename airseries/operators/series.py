@@ -149,26 +149,32 @@ def hourly_series(readings: DataFrame, key: str = "name", time_col: str = "time"
     An hour's value is the mean of the key's non-NULL values in that hour.  The series runs from the
     key's first to its last hour with a value; hours without one take the previous hour's value and
     are marked ``filled``.  Returns ``key, idx, hour, y, filled``; keys without any value are absent.
-    The hourly table is bounded by the span of time, not by the number of readings, so the final
-    per-key window works on at most one row per hour.
+
+    Each hour with a value is followed by the hours that repeat it, up to the next such hour.  Long gaps are cut into
+    chunks of ``POSITION_CHUNK`` hours that spread over all tasks, so a reading from a wrong century fills no single one.
     """
     hourly = (
         readings.where(F.col(value).isNotNull())
         .groupBy(key, hour_number(F.col(time_col)).alias("__hour"))
-        .agg(F.avg(F.col(value).cast("double")).alias("__y"))
+        .agg(F.avg(F.col(value).cast("double")).alias("y"))
     )
-    spans = hourly.groupBy(key).agg(F.min("__hour").alias("__first"), F.max("__hour").alias("__last"))
-    grid = spans.select(
+    in_order = Window.partitionBy(key).orderBy("__hour")
+    known = hourly.select(
         key,
-        "__first",
-        F.explode(F.sequence("__first", "__last")).alias("__hour"),
+        "y",
+        "__hour",
+        F.first("__hour").over(in_order).alias("__first"),
+        F.coalesce(F.lead("__hour").over(in_order) - 1, F.col("__hour")).alias("__until"),
     )
-    filled = grid.join(hourly, on=[key, "__hour"], how="left")
-    w = Window.partitionBy(key).orderBy("__hour").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(
+    chunks = known.withColumn("__from", F.explode(F.sequence("__hour", "__until", F.lit(POSITION_CHUNK).cast("long"))))
+    to = F.least(F.col("__until"), F.col("__from") + POSITION_CHUNK - 1)
+    # A fixed number of partitions, as the few rows before the hours are generated would be put together again.
+    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hours = chunks.repartition(parts, key, "__from").withColumn("__at", F.explode(F.sequence("__from", to)))
+    return hours.select(
         key,
-        (F.col("__hour") - F.col("__first")).alias("idx"),
-        hour_start(F.col("__hour")).alias("hour"),
-        F.last("__y", ignorenulls=True).over(w).alias("y"),
-        F.col("__y").isNull().alias("filled"),
+        (F.col("__at") - F.col("__first")).alias("idx"),
+        hour_start(F.col("__at")).alias("hour"),
+        "y",
+        (F.col("__at") != F.col("__hour")).alias("filled"),
     )
