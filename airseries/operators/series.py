@@ -149,15 +149,21 @@ def hourly_series(readings: DataFrame, key: str = "name", time_col: str = "time"
     An hour's value is the mean of the key's non-NULL values in that hour.  The series runs from the
     key's first to its last hour with a value; hours without one take the previous hour's value and
     are marked ``filled``.  Returns ``key, idx, hour, y, filled``; keys without any value are absent.
-
-    Each hour with a value is followed by the hours that repeat it, up to the next such hour.  Long gaps are cut into
-    chunks of ``POSITION_CHUNK`` hours that spread over all tasks, so a reading from a wrong century fills no single one.
     """
     hourly = (
         readings.where(F.col(value).isNotNull())
         .groupBy(key, hour_number(F.col(time_col)).alias("__hour"))
         .agg(F.avg(F.col(value).cast("double")).alias("y"))
     )
+    return fill_hours(hourly, key)
+
+
+def fill_hours(hourly: DataFrame, key: str) -> DataFrame:
+    """The series of ``hourly_series`` from one row per key and hour with a value: ``key, __hour, y``.
+
+    Each hour with a value is followed by the hours that repeat it, up to the next such hour.  Long gaps are cut into
+    chunks of ``POSITION_CHUNK`` hours that spread over all tasks, so a reading from a wrong century fills no single one.
+    """
     in_order = Window.partitionBy(key).orderBy("__hour")
     known = hourly.select(
         key,
@@ -169,7 +175,7 @@ def hourly_series(readings: DataFrame, key: str = "name", time_col: str = "time"
     chunks = known.withColumn("__from", F.explode(F.sequence("__hour", "__until", F.lit(POSITION_CHUNK).cast("long"))))
     to = F.least(F.col("__until"), F.col("__from") + POSITION_CHUNK - 1)
     # A fixed number of partitions, as the few rows before the hours are generated would be put together again.
-    parts = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(hourly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hours = chunks.repartition(parts, key, "__from").withColumn("__at", F.explode(F.sequence("__from", to)))
     return hours.select(
         key,

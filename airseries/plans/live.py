@@ -18,6 +18,7 @@ from airseries.plans.feed import FEED_REPORTS_BY_CITY_SQL, FEED_REPORTS_SQL, fee
 from airseries.session import ensure_on_executors, new_work_dir
 from airseries.sources import tables
 from airseries.streaming import delivery
+from airseries.streaming.forecasts import ForecastLog
 from airseries.streaming.landing import LandedLines, landed_lines
 from airseries.streaming.running import RunningReportBatches, read_epochs
 from airseries.streaming.sources import archive_text, feed_table_stream, text_stream
@@ -197,6 +198,15 @@ def land_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landed_lines(spark, f"{work}/lines")
 
 
+def live_forecast_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's next ten hours, forecast at the end of every day of the feed stream, beside what was observed later."""
+    work = new_work_dir(spark, "forecast-log")
+    log = ForecastLog(work)
+    run_to_end(feed_table_stream(spark, folder), log, f"{work}/checkpoint")
+    log.close(spark)
+    return log.read(spark)
+
+
 def store_as_text(spark: SparkSession, folder: str) -> str:
     """Write the stored feed's lines to text files, as a sensor gateway would; returns their folder."""
     path = new_work_dir(spark, "feed-text")
