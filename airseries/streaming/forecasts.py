@@ -9,6 +9,7 @@ from airseries.functions.clock import hour_number, hour_start
 from airseries.functions.parse import accepted_readings
 from airseries.operators import holt_winters as HW
 from airseries.operators.series import fill_hours
+from airseries.session import durable
 
 DAY = 86400  # one-second batches
 PERIOD, HORIZON, WIDTH = 24, 10, 4320
@@ -25,8 +26,8 @@ def forecasts_by_day(hours: DataFrame, days: DataFrame) -> DataFrame:
     series = fill_hours(known.groupBy(key, F.col("hour").alias("__hour")).agg((F.sum("total") / F.sum("n")).alias("y")), "key")
     ends = known.groupBy(key).agg(F.max("hour").alias("end"), (F.max("hour") - F.min("hour")).alias("last"))
     start = F.greatest(F.col("last") - (WIDTH - 1), F.lit(0))
-    recent = series.join(ends, "key").where(F.col("idx") >= start).select("key", (F.col("idx") - start).alias("idx"), "y")
-    models = HW.holt_winters_fit(recent, "key", PERIOD, HW.SMALL_GRID_VALUES, refine=False, tie=TIE)
+    recent = series.join(ends, "key").where(F.col("idx") >= start).select("key", (F.col("idx") - start).alias("idx"), "y", (F.col("last") - start + 1).alias("n_points"))
+    models = HW.fit_equal_lengths(durable(recent), "key", PERIOD, tie=TIE)
     day = F.substring_index("key", " ", 1)
     return HW.holt_winters_forecast(models, "key", HORIZON, PERIOD).join(ends, "key").select(
         F.substr("key", F.length(day) + 2).alias("name"), day.cast("long").alias("day"), "step", hour_start(F.col("end") + F.col("step")).alias("hour"), "yhat", "status"
