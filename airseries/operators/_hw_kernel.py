@@ -45,12 +45,13 @@ def start_values(Y: np.ndarray, m: int):
     return c[m - 1], b0, s0
 
 
-def run(Y: np.ndarray, m: int, params: np.ndarray):
+def run(Y: np.ndarray, m: int, params: np.ndarray, ends: np.ndarray | None = None):
     """Exact float64 recursion of each column of ``Y`` at each candidate.
 
     ``Y``: ``(T, F)``; ``params``: ``(F, C, 3)`` or ``(C, 3)`` shared by all columns.
     Returns ``sse (F, C)``, ``level (F, C)``, ``trend (F, C)`` and ``season (F, C, m)``, the last ``m``
-    seasonal values in time order.
+    seasonal values in time order.  ``ends`` gives columns of unequal length, longest first: column ``f`` ends
+    before row ``ends[f]``.
     """
     Y = np.asarray(Y, dtype=np.float64)
     T, F = Y.shape
@@ -63,13 +64,30 @@ def run(Y: np.ndarray, m: int, params: np.ndarray):
     trend = np.repeat(b0[:, None], C, axis=1)
     season = np.repeat(s0[:, :, None], C, axis=2)  # (m, F, C), season[j] holds the latest s at phase j
     sse = np.zeros((F, C))
+    last_level, last_trend, last_season = np.empty((F, C)), np.empty((F, C)), np.empty((F, C, m))
+    ends = np.full(F, T) if ends is None else np.asarray(ends)
+    done, total = m, sse
+    for stop in np.unique(ends):
+        active = np.count_nonzero(ends >= stop)
+        level, trend, season, sse = level[:active], trend[:active], season[:, :active], sse[:active]
+        A, B, G, A1, B1, G1 = (x[:active] for x in (A, B, G, A1, B1, G1))
+        level = _advance(Y[:, :active], done, stop, (A, B, G, A1, B1, G1), level, trend, season, sse)
+        over = slice(np.count_nonzero(ends > stop), active)
+        last_level[over], last_trend[over] = level[over], trend[over]
+        order = [(stop - m + k) % m for k in range(m)]
+        last_season[over] = np.moveaxis(season[order, over], 0, -1)
+        done = stop
+    return total, last_level, last_trend, last_season
+
+
+def _advance(Y, start, stop, factors, level, trend, season, sse):
+    """Run the recursion from row ``start`` to before ``stop``; updates its states in place, except the level, which it returns."""
+    A, B, G, A1, B1, G1 = factors
+    m = len(season)
     # Preallocated buffers; every step evaluates the recursion above in the same order of operations.
-    lb = np.empty((F, C))
-    e = np.empty((F, C))
-    u = np.empty((F, C))
-    new_level = np.empty((F, C))
+    lb, e, u, new_level = (np.empty(level.shape) for _ in range(4))
     with np.errstate(over="ignore", invalid="ignore"):
-        for t in range(m, T):
+        for t in range(start, stop):
             yt = Y[t][:, None]
             s_old = season[t % m]
             np.add(level, trend, out=lb)
@@ -90,9 +108,7 @@ def run(Y: np.ndarray, m: int, params: np.ndarray):
             np.multiply(G1, s_old, out=u)
             np.add(e, u, out=s_old)
             level, new_level = new_level, level
-    order = [(T - m + k) % m for k in range(m)]
-    last_season = np.moveaxis(season[order], 0, -1)  # (F, C, m)
-    return sse, level, trend, last_season
+    return level
 
 
 # Elements per working array of the screening pass: small enough for the arrays of one step to stay
@@ -165,7 +181,7 @@ SCREEN_ABS = 1e-4
 WIDE_BAND = 512
 
 
-def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool, tie: float = 0.0):
+def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool, tie: float = 0.0, ends: np.ndarray | None = None):
     """Index of the exact-minimum candidate per column, ties to the earliest candidate.
 
     Errors up to ``tie`` above the least, absolute or relative, count as ties where every candidate is scored exactly.
@@ -177,7 +193,7 @@ def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool, ti
     idx = np.full(F, -1, dtype=np.int64)
     best = np.full(F, np.inf)
     if not use_screen:
-        sse, *_ = run(Y, m, params)
+        sse, *_ = run(Y, m, params, ends)
         sse = np.where(np.isfinite(sse), sse, np.inf)
         for f in range(F):
             if np.isfinite(sse[f]).any() and np.min(sse[f]) < np.inf:
@@ -280,16 +296,20 @@ def refine(Y: np.ndarray, m: int, start: np.ndarray, start_sse: np.ndarray, step
     return cur, np.where(improved, cur_sse, start_sse)
 
 
-def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refine_step: float = 0.025, tie: float = 0.0):
+def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refine_step: float = 0.025, tie: float = 0.0, ends=None):
     """Fit each column of ``Y`` (``(T, F)``, no missing values, ``T >= 2m``).
 
+    On a small grid without refinement, columns may have unequal lengths ``ends`` (see ``run``).
+
     Returns a dict of arrays over columns: ``ok`` (a finite fit exists), ``alpha``, ``beta``, ``gamma``,
     ``sse``, ``level``, ``trend`` and ``season`` (``(F, m)``), all at the returned parameters.
     """
     Y = np.asarray(Y, dtype=np.float64)
     F = Y.shape[1]
     use_screen = params.shape[0] > 64
-    idx, best = best_on_grid(Y, m, params, use_screen, tie)
+    if ends is not None and (use_screen or refine_rounds):
+        raise ValueError("series of unequal length are only fitted on a small grid, without refinement")
+    idx, best = best_on_grid(Y, m, params, use_screen, tie, ends)
     ok = idx >= 0
     chosen = np.zeros((F, 3))
     chosen[ok] = params[idx[ok]]
@@ -299,7 +319,7 @@ def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refin
         # The search compares rounded errors; keep the grid's choice where the exact error isn't lower.
         worse = ~(run(Y, m, chosen[:, None, :])[0][:, 0] < run(Y, m, on_grid[:, None, :])[0][:, 0])
         chosen[worse] = on_grid[worse]
-    sse, level, trend, season = run(Y, m, chosen[:, None, :])
+    sse, level, trend, season = run(Y, m, chosen[:, None, :], ends)
     out = {
         "ok": ok & np.isfinite(sse[:, 0]),
         "alpha": chosen[:, 0],

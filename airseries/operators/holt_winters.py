@@ -29,7 +29,7 @@ from airseries.session import durable, ensure_on_executors
 FINE_GRID_VALUES = tuple(round(i * 0.05, 10) for i in range(21))
 SMALL_GRID_VALUES = (0.2, 0.5, 0.8)
 REFINE_ROUNDS = 6
-FIT_TOGETHER = 32
+FIT_TOGETHER = 64
 
 MODEL_FIELDS = (
     "status string, n_points bigint, alpha double, beta double, gamma double, "
@@ -110,38 +110,30 @@ def holt_winters_fit(
     return durable(staged.groupBy(key).applyInPandas(fit_group, schema))
 
 
-def fit_equal_lengths(series: DataFrame, key: str, period: int, grid_values=SMALL_GRID_VALUES, tie: float = 0.0) -> DataFrame:
-    """Models as those of ``holt_winters_fit`` on a small grid, for many complete series (``key, idx, y, n_points``).
+def fit_together(series: list[np.ndarray], period: int, grid_values=SMALL_GRID_VALUES, tie: float = 0.0) -> pd.DataFrame:
+    """Models as those of ``holt_winters_fit`` on a small grid, one row for each of many complete series, for use inside a task.
 
-    Series of equal length are fitted together, about ``FIT_TOGETHER`` at a time, which takes little longer than one.  ``y`` has
-    a finite value at every position from 0 to ``n_points - 1``, and ``key`` is text.
+    About ``FIT_TOGETHER`` series are fitted at a time, which takes little longer than one.  Series of similar length go together.
     """
-    params = K.grid(grid_values)
     columns = [c.split()[0] for c in MODEL_FIELDS.split(", ")]
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([key, "idx"])
-        n = int(pdf["n_points"].iloc[0])
-        names = pdf[key].to_numpy()[::n]
-        values = pdf["y"].to_numpy(dtype=np.float64).reshape(-1, n).T
-        if n < 2 * period:
-            return pd.DataFrame({key: names, **dict.fromkeys(columns), "status": "too_short", "n_points": n})
-        fit = K.fit(values, period, params, tie=tie)
-        good = fit["ok"]
-        out = pd.DataFrame({key: names, "status": np.where(good, "ok", "fit_failed"), "n_points": n})
-        for c in ("alpha", "beta", "gamma", "level", "trend"):
-            out[c] = np.where(good, fit[c], None)
-        out["season"] = [list(s) if ok else None for s, ok in zip(fit["season"], good)]
-        out["train_sse"] = np.where(good, fit["sse"], None)
-        return out[[key, *columns]]
-
-    spark = series.sparkSession
-    ensure_on_executors(spark)
-    counts = series.where("idx = 0").groupBy("n_points").agg(F.ceil(F.count("*") / FIT_TOGETHER).alias("parts"))
-    part = F.pmod(F.xxhash64(key), F.col("parts")).alias("part")
-    staged = series.join(counts, "n_points").select(key, "idx", "y", "n_points", part)
-    staged = staged.repartition(fit_partitions(spark), "n_points", "part")
-    return durable(staged.groupBy("n_points", "part").applyInPandas(fit_group, f"{key} string, {MODEL_FIELDS}"))
+    lengths = np.array([len(y) for y in series], dtype=np.int64)
+    out = {c: np.full(len(series), None, dtype=object) for c in columns}
+    out["status"][:] = "too_short"
+    order = np.argsort(-lengths, kind="stable")
+    order = order[lengths[order] >= 2 * period]
+    for i in range(0, len(order), FIT_TOGETHER):
+        some = order[i : i + FIT_TOGETHER]
+        values = np.zeros((lengths[some[0]], len(some)))
+        for column, s in enumerate(some):
+            values[: lengths[s], column] = series[s]
+        fit = K.fit(values, period, K.grid(grid_values), tie=tie, ends=lengths[some])
+        out["status"][some] = np.where(fit["ok"], "ok", "fit_failed")
+        good = some[fit["ok"]]
+        for name, field in (("alpha", "alpha"), ("beta", "beta"), ("gamma", "gamma"), ("level", "level"), ("trend", "trend"), ("train_sse", "sse")):
+            out[name][good] = fit[field][fit["ok"]]
+        for s, season in zip(good, fit["season"][fit["ok"]]):
+            out["season"][s] = season.tolist()
+    return pd.DataFrame({**out, "n_points": lengths})[columns]
 
 
 def holt_winters_forecast(models: DataFrame, key: str, horizon: int, period: int) -> DataFrame:

@@ -2,35 +2,63 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airseries.functions.clock import hour_number, hour_start
 from airseries.functions.parse import accepted_readings
 from airseries.operators import holt_winters as HW
-from airseries.operators.series import fill_hours
-from airseries.session import durable
+from airseries.session import durable, ensure_on_executors
 
 DAY = 86400  # one-second batches
 PERIOD, HORIZON, WIDTH = 24, 10, 4320
 TIE = 1e-9
 
 
-def forecasts_by_day(hours: DataFrame, days: DataFrame) -> DataFrame:
+def forecasts_by_day(hours: DataFrame, days: DataFrame, width: int = WIDTH, days_together: int = 64) -> DataFrame:
     """``name, day, step, hour, yhat, status``: a forecast for each city and day of ``days``, from what had arrived by its end.
 
     ``hours`` has ``name, hour, day, n, total``: count and sum of the readings for a numbered hour that arrived on a day.
+    A task takes ``days_together`` days of a city, or fewer days of several cities, and builds each day's series (at most
+    the last ``width`` hours) from hourly sums that are sent to it once.
     """
-    known = hours.join(days.select("name", F.col("day").alias("by")), "name").where("day <= by")
-    key = F.concat_ws(" ", "by", "name").alias("key")
-    series = fill_hours(known.groupBy(key, F.col("hour").alias("__hour")).agg((F.sum("total") / F.sum("n")).alias("y")), "key")
-    ends = known.groupBy(key).agg(F.max("hour").alias("end"), (F.max("hour") - F.min("hour")).alias("last"))
-    start = F.greatest(F.col("last") - (WIDTH - 1), F.lit(0))
-    recent = series.join(ends, "key").where(F.col("idx") >= start).select("key", (F.col("idx") - start).alias("idx"), "y", (F.col("last") - start + 1).alias("n_points"))
-    models = HW.fit_equal_lengths(durable(recent), "key", PERIOD, tie=TIE)
-    day = F.substring_index("key", " ", 1)
-    return HW.holt_winters_forecast(models, "key", HORIZON, PERIOD).join(ends, "key").select(
-        F.substr("key", F.length(day) + 2).alias("name"), day.cast("long").alias("day"), "step", hour_start(F.col("end") + F.col("step")).alias("hour"), "yhat", "status"
+    spark = hours.sparkSession
+    ensure_on_executors(spark)
+    block = F.floor(F.col("day") / days_together).alias("block")
+    days = durable(days.select("name", "day", block).distinct())
+    blocks = days.groupBy("name", "block").agg(F.min("day").alias("opens"), F.max("day").alias("closes"))
+    known = hours.join(blocks, "name").where("day <= closes")
+    # No series of a block starts before the first day's. Of all earlier hours, only the last one's value is carried on.
+    ends = known.where("day <= opens").groupBy("name", "block").agg((F.max("hour") - (width - 1)).alias("start"))
+    known = known.join(ends, ["name", "block"])
+    carried = known.where("day <= opens and hour < start").groupBy("name", "block").agg(F.max("hour").alias("carried"))
+    known = known.join(carried, ["name", "block"], "left").where("carried is null or hour >= carried")
+    rows = known.select("name", "block", "day", "hour", "n", "total").unionByName(days, allowMissingColumns=True)  # a row without hour asks for a forecast
+    parts = days.groupBy("block").agg(F.ceil(F.count("*") / HW.FIT_TOGETHER).alias("parts"))
+    rows = rows.join(parts, "block").withColumn("part", F.pmod(F.xxhash64("name"), F.col("parts")))
+
+    def fit_days(frame: pd.DataFrame) -> pd.DataFrame:
+        made, series = [], []
+        for name, city in frame.groupby("name"):
+            asked = np.sort(city["day"][city["hour"].isna()].to_numpy())
+            city = city.dropna(subset=["hour"]).sort_values("day")
+            arrived, hour, n, total = (city[c].to_numpy(dtype=np.int64) for c in ("day", "hour", "n", "total"))
+            for day, count in zip(asked, np.searchsorted(arrived, asked, side="right")):
+                at, place = np.unique(hour[:count], return_inverse=True)
+                mean = np.bincount(place, total[:count]) / np.bincount(place, n[:count])
+                every = np.arange(max(at[0], at[-1] - (width - 1)), at[-1] + 1)
+                series.append(mean[np.searchsorted(at, every, side="right") - 1])
+                made.append((name, day, at[-1]))
+        models = HW.fit_together(series, PERIOD, tie=TIE)
+        return pd.concat([pd.DataFrame(made, columns=["name", "day", "end"]), models], axis=1)
+
+    staged = rows.repartition(HW.fit_partitions(spark), "block", "part").groupBy("block", "part")
+    models = staged.applyInPandas(fit_days, f"name string, day long, end long, {HW.MODEL_FIELDS}")
+    models = durable(models.withColumn("key", F.struct("name", "day", "end")))
+    return HW.holt_winters_forecast(models, "key", HORIZON, PERIOD).select(
+        "key.name", "key.day", "step", hour_start(F.col("key.end") + F.col("step")).alias("hour"), "yhat", "status"
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from airseries.operators import _hw_kernel as K
-from airseries.streaming.forecasts import DAY, ForecastLog
+from airseries.streaming.forecasts import DAY, ForecastLog, forecasts_by_day
 
 START = datetime.datetime(2023, 1, 1)
 
@@ -59,3 +59,29 @@ def test_forecasts_equal_a_plain_loop_and_survive_a_replay(spark, tmp_path):
         hour, yhat, y, status = want[r.name, r.day, r.step]
         assert (r.hour, r.y, r.status) == (hour, y, status)
         assert r.yhat == (None if yhat is None else pytest.approx(yhat))
+
+
+def test_days_fitted_together_equal_single_days(spark):
+    # Invented sums: a gap longer than the window, late hours, and an hour that arrives long before the others.
+    rng = np.random.default_rng(2)
+    hours = [h for h in range(24 * 14) if not 100 <= h < 200]
+    rows = [(c, h, h // 24 + (2 if h % 7 == 3 else 0), 2, int(rng.integers(50, 90))) for c in ("A", "B") for h in hours] + [("B", -500, 9, 1, 70)]
+    sums = spark.createDataFrame(rows, "name string, hour long, day long, n long, total long")
+    days = sums.select("name", "day").distinct()
+    got = forecasts_by_day(sums, days, width=60, days_together=4).collect()
+    assert len(got) == 10 * days.count()
+    for name, day in {(r.name, r.day) for r in got}:
+        known = {}
+        for c, h, d, n, total in rows:
+            if c == name and d <= day:
+                known.setdefault(h, []).append(total / n)
+        y = []
+        for h in range(min(known), max(known) + 1):
+            y.append(np.mean(known[h]) if h in known else y[-1])
+        y = np.array(y[-60:])
+        mine = sorted((r.step, r.yhat, r.status) for r in got if (r.name, r.day) == (name, day))
+        if len(y) < 48:
+            assert {s for _, _, s in mine} == {"too_short"}
+            continue
+        fit = K.fit(y[:, None], 24, K.grid((0.2, 0.5, 0.8)), tie=1e-9)
+        assert [v for _, v, _ in mine] == pytest.approx(list(K.forecast(fit["level"], fit["trend"], fit["season"], 10)[0]))
