@@ -173,3 +173,11 @@ def test_near_vectors_equal_all_pairs(spark, cell_rows):
     component = least_linked([i for i, _ in rows], links)
     n = {i: sum(i in link for link in links) for i, _ in rows}
     assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in got) == sorted((i, n[i], component[i], component[i] == i) for i, _ in rows)
+
+
+def test_comparing_vectors_writes_none_of_them_per_pair(spark):
+    draw = np.random.default_rng(5)
+    rows = [(i, 1, [float(x) for x in v]) for i, v in enumerate(draw.normal(size=(60, 8)))]
+    links = embeddings._links(spark.createDataFrame(rows, "id long, copies long, vector array<double>"), 60, 0.95, 10)
+    # Blocks are read where they lie; a shuffle would write every vector once for each other block.
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
