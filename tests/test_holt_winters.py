@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from airseries.operators import _hw_kernel as K
 from airseries.operators import holt_winters as HW
 from airseries.plans import forecast as plans
 from support import assert_same, duck
@@ -84,6 +85,18 @@ def test_fit_meets_the_fine_grid_bound(spark, sf001):
     assert checked >= 1
 
 
+def test_hopeless_candidates_are_left_out_early():
+    draw = np.random.default_rng(4)
+    t = np.arange(1200)[:, None]
+    Y = 60 + 9 * np.sin(t * 2 * math.pi / 24) + draw.normal(0, [1.0, 4.0, 0.1], (1200, 3)).cumsum(axis=0) * [0.1, 0.0, 1.0] + draw.normal(0, 2, (1200, 3))
+    params = K.grid(HW.FINE_GRID_VALUES)
+    assert np.isinf(K.screen(Y, 24, params)).mean() > 0.5
+    chosen, error = K.best_on_grid(Y, 24, params, use_screen=True)
+    for column in range(3):
+        every = _grid_sse(Y[:, column], 24, HW.FINE_GRID_VALUES)
+        assert chosen[column] == every.argmin() and error[column] == pytest.approx(every.min(), rel=1e-12)
+
+
 def _series_df(spark, rows):
     return spark.createDataFrame(rows, "series string, idx bigint, y double")
 
