@@ -17,8 +17,9 @@ Start values from the first two periods: with ``m1``, ``m2`` their means, ``b0 =
 
 Fitting searches a parameter grid.  The whole grid is screened in float32 on the standardised series
 (the error is invariant to shifting y, and scales with its square), leaving out candidates as soon as
-their growing error rules them out.  Every candidate whose screened error is within a safety band of the screened minimum is re-scored exactly in float64, and the best
-is then refined by a shrinking local search that only accepts lower errors.
+their growing error rules them out.  Every candidate whose screened error is within a safety band of
+the screened minimum is re-scored exactly in float64, and the best is then refined by a shrinking local
+search that only accepts lower errors.
 """
 
 from __future__ import annotations
