@@ -26,6 +26,33 @@ def test_suffix_array_equals_plain_sorting(monkeypatch, on_disk, most):
             assert n == min(agreed, most)
 
 
+@pytest.mark.parametrize("most", [8, 9, 40])
+def test_sparse_suffix_array_equals_plain_sorting(most):
+    choose = random.Random(most)
+    for _ in range(100):
+        text = bytes(choose.randrange(1, 4) for _ in range(choose.randrange(1, 60))) * choose.randrange(1, 4) + b"\0"
+        wanted = np.array([choose.random() < 0.5 for _ in text])
+        order, common = suffixes.sparse_suffix_array(np.frombuffer(text, np.uint8), wanted, most)
+        strings = [text[i:][:most] for i in order]
+        assert sorted(order) == list(np.flatnonzero(wanted))
+        assert strings == sorted(strings)
+        assert list(common[1:]) == [most * (a == b) for a, b in zip(strings, strings[1:])]
+
+
+def test_texts_that_fit_into_memory_are_sorted_there(monkeypatch):
+    choose = random.Random(1)
+    passage = choose.randbytes(300).hex().encode()
+    texts = [choose.randbytes(choose.randrange(9, 60)).hex().encode() + passage[choose.randrange(200) :] + b"-" * 160 for _ in range(20)]
+    starts = np.array([len(t) - 149 for t in texts])
+    several = np.arange(20) == 3
+    with monkeypatch.context() as on_disk:
+        on_disk.setattr(suffixes, "IN_MEMORY", 1000)
+        expected = list(repeats.repeated_starts(texts, starts, several, 150))
+    monkeypatch.setattr(suffixes, "Queue", None)  # the queues on disk take three times as long
+    assert list(repeats.repeated_starts(texts, starts, several, 150)) == expected
+    assert len(expected) >= 20
+
+
 def without_repeats(texts, length):
     """What is left of each text, found by counting all strings of ``length`` bytes."""
     counts = {}
