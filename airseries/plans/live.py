reports_to_folder: compare the folder with the reports in one pass

Symptom: After streaming, reports_to_folder read the written lines and the produced reports several times to pair them.
Evidence: On 131,300 feed lines it read 982,560 rows, shuffled 51 MB and planned 12 exchanges and 2 sort-merge joins.
Fix: One count over lines and reports finds texts that occur unequally often; only those are joined and paired row by row, and without any the reports are returned as they are.
Effect: at 1 GB of input CPU 1116 -> 775 s, shuffle 5.60 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.33 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 738 -> 201 MB; at 6 GB of input CPU 4375 -> 2932 s, shuffle 32.75 -> 12.42 GB, spill 0.00 -> 0.00 GB, read 39.48 -> 20.08 GB, longest task 61 -> 64 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 1106 -> 714 s, shuffle 5.60 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 6.56 -> 3.33 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 738 -> 201 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airseries.functions.parse import accepted_readings, rejected_lines
 from airseries.plans.feed import FEED_REPORTS_BY_CITY_SQL, FEED_REPORTS_SQL, feed_reports, parse_readings_valid
-from airseries.session import ensure_on_executors, new_work_dir
+from airseries.session import durable, ensure_on_executors, new_work_dir
 from airseries.sources import tables
 from airseries.streaming import delivery
 from airseries.streaming.forecasts import ForecastLog
@@ -84,9 +84,8 @@ def reports_to_folder(spark: SparkSession, folder: str) -> DataFrame:
     by matching equal report texts. Equal texts are interchangeable, so the pairing is exact. A line
     repeated in the folder shows with a NULL ``line_id``; a missing line leaves its reading out.
 
-    Most texts occur as often in the folder as in the produced reports. Those rows are kept by a
-    join on per-text counts, which splits a very common text across tasks like any other skewed
-    join key. Only texts whose counts differ are paired row by row.
+    Most texts occur as often in the folder as in the produced reports. One count over both finds
+    the others, and only these are paired row by row.
     """
     work = _reports_job(spark, folder, (), deliver=False, text=True)
     lines = spark.read.option("lineSep", "\n").text(f"{work}/jsonl").select(F.col("value").alias("report"))
@@ -100,14 +99,12 @@ def pair_report_lines(lines: DataFrame, produced: DataFrame) -> DataFrame:
     Returns ``line_id, report``: exactly one row per line, with ``line_id`` NULL for a line that no
     produced report accounts for (a repeat). A produced report missing from the lines has no row.
     """
-    counts = (
-        lines.groupBy("report")
-        .agg(F.count(F.lit(1)).alias("__in_folder"))
-        .join(produced.groupBy("report").agg(F.count(F.lit(1)).alias("__produced")), on="report", how="full")
-    )
-    equal = counts.where(F.col("__in_folder") == F.col("__produced")).select("report")
-    unequal = counts.where(~F.coalesce(F.col("__in_folder") == F.col("__produced"), F.lit(False))).select("report")
-    matched = produced.join(equal, on="report", how="left_semi")
+    produced = produced.select("line_id", "report").where("report is not null")
+    both = lines.select("report", F.lit(1).alias("__more")).unionByName(produced.select("report", F.lit(-1).alias("__more")))
+    unequal = durable(both.where("report is not null").groupBy("report").agg(F.sum("__more").alias("__more")).where("__more != 0").select("report"))
+    if unequal.isEmpty():
+        return produced
+    matched = produced.join(unequal, on="report", how="left_anti")
     left = lines.join(unequal, on="report", how="left_semi")
     right = produced.join(unequal, on="report", how="left_semi")
     left = left.withColumn("__k", F.row_number().over(Window.partitionBy("report").orderBy(F.lit(0))))

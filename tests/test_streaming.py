@@ -274,6 +274,20 @@ def test_report_lines_pair_with_their_readings(spark):
     assert [(r.line_id, r.report) for r in got] == [(6, "w"), (1, "x"), (2, "x"), (3, "x"), (None, "y"), (4, "y")]
 
 
+def test_report_lines_that_all_match_are_read_once_more_and_not_shuffled(spark):
+    # Made-up reports: repeated texts, an empty one, and rows without a report, which no line can show.
+    rows = [(1, "x"), (2, "x"), (3, ""), (None, "z"), (5, None)]
+    produced = spark.createDataFrame(rows, "line_id long, report string")
+    for lines in (produced.select("report"), produced.select("report").where("report is not null")):
+        out = live.pair_report_lines(lines, produced)
+        assert sorted(map(tuple, out.collect()), key=str) == sorted(rows[:4], key=str)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Exchange" not in plan
+    none = produced.limit(0)
+    assert live.pair_report_lines(none.select("report"), none).collect() == []
+    assert live.pair_report_lines(none.select("report"), produced).collect() == []
+
+
 def test_markers_once_per_line_and_replay_safe(spark, sf0001, tmp_path):
     lines = spark.read.parquet(f"{sf0001}/reading_lines.parquet")
     handler = live.LineMarkerBatches(str(tmp_path / "pairs"), str(tmp_path / "markers"))
