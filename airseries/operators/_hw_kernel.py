@@ -89,10 +89,10 @@ def _advance(Y, start, stop, factors, level, trend, season, sse):
     A, B, G, A1, B1, G1 = factors
     m = len(season)
     # Preallocated buffers; every step evaluates the recursion above in the same order of operations.
-    lb, e, u, new_level = (np.empty(level.shape) for _ in range(4))
+    lb, e, u, new_level, yt = (np.empty(level.shape) for _ in range(5))
     with np.errstate(over="ignore", invalid="ignore"):
         for t in range(start, stop):
-            yt = Y[t][:, None]
+            yt[:] = Y[t][:, None]  # spread once, as arrays of one shape are quicker to work on
             s_old = season[t % m]
             np.add(level, trend, out=lb)
             np.add(lb, s_old, out=e)
@@ -304,6 +304,18 @@ WIDE_BAND = 512
 RESCORE_COLUMNS = 32
 
 
+def first_of_least(sse: np.ndarray, tie: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest candidate of each column whose exact error is the least, or up to ``tie`` above it, and that error.
+
+    The index is -1 and the error infinite where no error is finite.
+    """
+    sse = np.where(np.isfinite(sse), sse, np.inf)
+    least = sse.min(axis=1, keepdims=True)
+    with np.errstate(invalid="ignore"):
+        idx = np.argmax(sse <= least + tie * np.maximum(1.0, least), axis=1)
+    return np.where(np.isfinite(least[:, 0]), idx, -1), sse[np.arange(len(sse)), idx]
+
+
 def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool, tie: float = 0.0, ends: np.ndarray | None = None, known: Estimates | None = None):
     """Index of the exact-minimum candidate per column, ties to the earliest candidate.
 
@@ -312,18 +324,11 @@ def best_on_grid(Y: np.ndarray, m: int, params: np.ndarray, use_screen: bool, ti
     Returns ``(best_index (F,), best_sse (F,))``; ``best_index`` is -1 where no error is finite.
     """
     Y = np.asarray(Y, dtype=np.float64)
+    if not use_screen:
+        return first_of_least(run(Y, m, params, ends)[0], tie)
     T, F = Y.shape
     idx = np.full(F, -1, dtype=np.int64)
     best = np.full(F, np.inf)
-    if not use_screen:
-        sse, *_ = run(Y, m, params, ends)
-        sse = np.where(np.isfinite(sse), sse, np.inf)
-        for f in range(F):
-            if np.isfinite(sse[f]).any() and np.min(sse[f]) < np.inf:
-                least = np.min(sse[f])
-                idx[f] = int(np.argmax(sse[f] <= least + tie * max(1.0, least)))
-                best[f] = sse[f, idx[f]]
-        return idx, best
     approx = screen(Y, m, params, known)
     sd = Y.std(axis=0)
     bands = []
@@ -432,7 +437,12 @@ def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refin
     use_screen = params.shape[0] > 64
     if ends is not None and (use_screen or refine_rounds):
         raise ValueError("series of unequal length are only fitted on a small grid, without refinement")
-    idx, best = best_on_grid(Y, m, params, use_screen, tie, ends, known)
+    every = None
+    if use_screen or refine_rounds:
+        idx, best = best_on_grid(Y, m, params, use_screen, tie, ends, known)
+    else:
+        every = run(Y, m, params, ends)
+        idx, best = first_of_least(every[0], tie)
     ok = idx >= 0
     chosen = np.zeros((F, 3))
     chosen[ok] = params[idx[ok]]
@@ -442,16 +452,20 @@ def fit(Y: np.ndarray, m: int, params: np.ndarray, refine_rounds: int = 0, refin
         # The search compares rounded errors; keep the grid's choice where the exact error isn't lower.
         worse = ~(run(Y, m, chosen[:, None, :])[0][:, 0] < run(Y, m, on_grid[:, None, :])[0][:, 0])
         chosen[worse] = on_grid[worse]
-    sse, level, trend, season = run(Y, m, chosen[:, None, :], ends)
+    if every is None:
+        every = run(Y, m, chosen[:, None, :], ends)
+        idx = np.zeros(F, dtype=np.int64)
+    # The final states of the chosen candidate.
+    sse, level, trend, season = (x[np.arange(F), idx] for x in every)
     out = {
-        "ok": ok & np.isfinite(sse[:, 0]),
+        "ok": ok & np.isfinite(sse),
         "alpha": chosen[:, 0],
         "beta": chosen[:, 1],
         "gamma": chosen[:, 2],
-        "sse": sse[:, 0],
-        "level": level[:, 0],
-        "trend": trend[:, 0],
-        "season": season[:, 0, :],
+        "sse": sse,
+        "level": level,
+        "trend": trend,
+        "season": season,
     }
     return out
 

@@ -135,3 +135,25 @@ def test_adding_a_constant_shifts_fixed_forecasts(spark):
     fc = {(r.series, r.step): r.yhat for r in HW.holt_winters_forecast(models, "series", 10, 24).collect()}
     for h in range(1, 11):
         assert fc[("b", h)] == pytest.approx(fc[("a", h)] + 100.0, rel=1e-9)
+
+
+def test_small_grid_fit_takes_its_states_from_the_pass_that_scored_them(monkeypatch):
+    # Made-up series of unequal length: ordinary ones, a constant one, where all candidates tie, and one that overflows.
+    draw = np.random.default_rng(6)
+    Y = 40 + draw.normal(0, 3, (300, 4)).cumsum(axis=0)
+    Y[:, 1] = 42.0
+    Y[:, 2] *= 1e160
+    ends = np.array([300, 300, 220, 90])
+    params, recursion, passes = K.grid((0.2, 0.5, 0.8)), K.run, []
+    monkeypatch.setattr(K, "run", lambda *args: passes.append(args) or recursion(*args))
+    fit = K.fit(Y, 24, params, tie=1e-9, ends=ends)
+    assert len(passes) == 1
+    assert fit["ok"].tolist() == [True, True, False, True]
+    assert [fit[p][1] for p in ("alpha", "beta", "gamma")] == [0.2, 0.2, 0.2]
+    chosen = np.stack([fit[p] for p in ("alpha", "beta", "gamma")], axis=1)
+    alone = recursion(Y, 24, chosen[:, None], ends)
+    for column in (0, 1, 3):
+        least = _grid_sse(Y[: ends[column], column], 24, (0.2, 0.5, 0.8)).min()
+        assert fit["sse"][column] == pytest.approx(least, rel=1e-9, abs=1e-9)
+        for field, states in zip(("sse", "level", "trend", "season"), alone):
+            assert np.array_equal(fit[field][column], states[column, 0])
